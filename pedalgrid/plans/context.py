@@ -82,3 +82,58 @@ class Context:
         return self.keep(ar.area_profile(
             self.boundaries, self.stops, self.t.campuses, self.hotspots, self.places, self.census_wide
         ))
+
+    # Station-hour facts and the marts built on them.
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        from pedalgrid.operators import facts as fa
+
+        ends = fa.trip_ends(fa.with_complete_end(self.trips))
+        return self.keep(fa.station_hour_facts(fa.station_hour_stats(ends), self.dimension))
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        from pedalgrid.operators import facts as fa
+
+        return self.keep(fa.duration_outlier_filter(self.facts))
+
+    @cached_property
+    def rollup(self) -> DataFrame:
+        from pedalgrid.operators import facts as fa
+
+        return self.keep(fa.station_day_rollup(self.kept, self.dimension, self.area_profile))
+
+    @cached_property
+    def avg_ridership(self) -> DataFrame:
+        from pedalgrid.operators import marts as mt
+
+        return mt.area_avg_ridership(self.rollup)
+
+    @cached_property
+    def listed(self) -> DataFrame:
+        from pedalgrid.operators import marts as mt
+
+        return self.keep(mt.top_areas(self.avg_ridership))
+
+    @cached_property
+    def daily_by_user(self) -> DataFrame:
+        from pedalgrid.operators import marts as mt
+
+        return self.keep(mt.daily_trips_by_user(self.rollup, self.listed))
+
+    @cached_property
+    def hourly(self) -> DataFrame:
+        from pedalgrid.operators import marts as mt
+
+        return mt.hourly_profile(self.kept, self.listed)
+
+    @cached_property
+    def scorecard(self) -> DataFrame:
+        from pedalgrid.operators import marts as mt
+
+        r = self.rollup
+        return self.keep(mt.area_scorecard(
+            mt.area_capacity(r), self.avg_ridership, mt.area_transit_stops(r),
+            mt.stations_per_area(r), mt.area_phone_stations(r), ar.boundary_scan(self.boundaries),
+        ))
