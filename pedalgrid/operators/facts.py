@@ -89,7 +89,7 @@ def iqr_fences(df: DataFrame, column: str, k: float = 1.5) -> tuple[float, float
 def duration_outlier_filter(facts: DataFrame, floor_s: float = 60.0, k: float = 1.5) -> DataFrame:
     """Departure rows with mean duration at least ``floor_s`` and inside the IQR fence."""
     survivors = facts.filter((F.col("station_type") == "start") & (F.col("duration_mean") >= floor_s))
-    survivors = survivors.persist()
+    survivors = survivors.checkpoint(eager=True)
     _, _, lower, upper = iqr_fences(survivors, "duration_mean", k)
     if lower is None:
         return survivors.limit(0)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalgrid.operators import areas as ar
@@ -12,6 +11,7 @@ from pedalgrid.operators import clean as cl
 from pedalgrid.operators import stations as st
 from pedalgrid.sources import layers as ly
 from pedalgrid.sources.stations import station_feed_scan
+from pedalgrid.session import work_dir
 from pedalgrid.sources.tables import Landing
 
 
@@ -28,9 +28,15 @@ class Context:
         self.root = root
         self.t = Landing(spark, root)
 
-    @staticmethod
-    def keep(df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialize a reused intermediate and cut its lineage.
+
+        A reliable checkpoint lands in the shared ``spark.checkpoint.dir``, so
+        later jobs plan against a short lineage and a lost executor does not
+        force the upstream stages to run again.
+        """
+        work_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def stations(self) -> DataFrame:

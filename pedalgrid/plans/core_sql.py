@@ -122,6 +122,8 @@ points_input AS (
     SELECT 'station:' || station_id AS point_key, lon, lat FROM stations_typed
     UNION ALL
     SELECT 'campus:' || institution_id, lon, lat FROM campuses
+    UNION ALL
+    SELECT 'stop:' || stop_id, stop_lon, stop_lat FROM transit_stops
 ),
 """ + POINTS_IN_AREAS_CTE.strip() + r""",
 """ + AREA_MEASURES_CTE.strip() + r""",
@@ -131,6 +133,12 @@ area_campuses AS (
       ON pa.area_name = a.area_name AND pa.point_key LIKE 'campus:%'
     GROUP BY a.area_name
 ),
+area_stops AS (
+    SELECT a.area_name, count(pa.point_key) AS n
+    FROM area_sizes a LEFT JOIN points_in_areas pa
+      ON pa.area_name = a.area_name AND pa.point_key LIKE 'stop:%'
+    GROUP BY a.area_name
+),
 station_dimension AS (
     SELECT s.station_id, s.name, s.physical_configuration, s.address, s.lat, s.lon, s.altitude,
            s.capacity,
