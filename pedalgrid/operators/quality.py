@@ -179,3 +179,25 @@ def late_rows(trips: DataFrame) -> DataFrame:
         .groupBy("member_name", "start_month")
         .agg(F.count(F.lit(1)).alias("num_rows"))
     )
+
+
+def header_consistency(headers: DataFrame) -> DataFrame:
+    """Per file: its cleaned header and whether it equals the first file's.
+
+    ``headers`` has ``archive_name``, ``member_name`` and the cleaned
+    ``header`` array. The first file is the smallest (archive, member) pair;
+    it is found by a one-row aggregate joined back on a constant key, so no
+    header passes through the driver.
+    """
+    signed = headers.withColumn("signature", F.array_join("header", ","))
+    first = signed.agg(
+        F.min_by("signature", F.struct("archive_name", "member_name")).alias("first_signature")
+    ).withColumn("_k", F.lit(1))
+    return (
+        signed.withColumn("_k", F.lit(1))
+        .join(F.broadcast(first), "_k")
+        .select(
+            "archive_name", "member_name", "signature",
+            (F.col("signature") == F.col("first_signature")).alias("same_as_first"),
+        )
+    )
