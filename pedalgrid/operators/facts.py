@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pedalgrid.functions.text import present_name
 from pedalgrid.functions.timefns import wrapped_duration
 from pedalgrid.operators.stats import exact_quantiles
-from pedalgrid.session import hint_broadcast, is_small
+from pedalgrid.session import hint_broadcast, is_small, materialize
 
 HOUR_KEYS = ["station_name", "station_type", "year", "month", "day", "hour", "user_type"]
 FACT_KEYS = ["station_name", "station_type", "year", "month", "day", "hour", "user_type"]
@@ -89,7 +89,7 @@ def iqr_fences(df: DataFrame, column: str, k: float = 1.5) -> tuple[float, float
 def duration_outlier_filter(facts: DataFrame, floor_s: float = 60.0, k: float = 1.5) -> DataFrame:
     """Departure rows with mean duration at least ``floor_s`` and inside the IQR fence."""
     survivors = facts.filter((F.col("station_type") == "start") & (F.col("duration_mean") >= floor_s))
-    survivors = survivors.checkpoint(eager=True)
+    survivors = materialize(survivors, "outlier_survivors")
     _, _, lower, upper = iqr_fences(survivors, "duration_mean", k)
     if lower is None:
         return survivors.limit(0)

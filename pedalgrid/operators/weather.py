@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalgrid.functions.geo import MEAN_EARTH_RADIUS_KM, haversine_km
+from pedalgrid.session import materialize
 
 # Weather sites are searched per point from a list held in the plan; the
 # list must stay below this size (beyond it, nearest_site refuses).
@@ -118,9 +119,9 @@ def exp_trend_fit(
     distinct ``x`` give NULL ``a``, ``b`` and ``sse``.
     """
     spark = data.sparkSession
-    rows = data.select(group, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).filter(
+    rows = materialize(data.select(group, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).filter(
         F.col("x").isNotNull() & F.col("y").isNotNull()
-    ).checkpoint(eager=True)
+    ), "trend_points")
     pos = F.col("y") > 0
     seeds = rows.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"),

@@ -11,7 +11,7 @@ from pedalgrid.operators import clean as cl
 from pedalgrid.operators import stations as st
 from pedalgrid.sources import layers as ly
 from pedalgrid.sources.stations import station_feed_scan
-from pedalgrid.session import work_dir
+from pedalgrid.session import materialize
 from pedalgrid.sources.tables import Landing
 
 
@@ -31,12 +31,11 @@ class Context:
     def keep(self, df: DataFrame) -> DataFrame:
         """Materialize a reused intermediate and cut its lineage.
 
-        A reliable checkpoint lands in the shared ``spark.checkpoint.dir``, so
-        later jobs plan against a short lineage and a lost executor does not
-        force the upstream stages to run again.
+        The frame is written once as Parquet below the shared
+        ``spark.checkpoint.dir``, so later jobs plan against a short lineage
+        and a lost executor does not force the upstream stages to run again.
         """
-        work_dir(self.spark)
-        return df.checkpoint(eager=True)
+        return materialize(df, "context")
 
     @cached_property
     def stations(self) -> DataFrame:

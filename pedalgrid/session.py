@@ -42,6 +42,21 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the work folder and read it back.
+
+    This cuts lineage like a reliable checkpoint, and the files live in the
+    shared folder, so a lost executor does not send later jobs back to the
+    raw input. Unlike an eager checkpoint of an uncached plan, which runs the
+    plan once to count and again to write, the plan runs once; later reads
+    prune columns, and the optimizer plans joins with real file sizes.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when a count proves ``df`` at most ``max_rows`` rows."""
     return df.count() <= max_rows

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pedalgrid.operators.quality import ContractViolation, enforce
+from pedalgrid.session import materialize
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -69,8 +70,8 @@ def unique_append(batch: DataFrame, path: str, keys: Sequence[str]) -> AppendRes
     if not table_exists(spark, path):
         batch.limit(0).write.mode("overwrite").parquet(path)
     target = spark.read.schema(batch.schema).parquet(path).select(*keys)
-    fresh = batch.join(target, list(keys), "left_anti").checkpoint(eager=True)
-    rejected = batch.select(*keys).join(target, list(keys), "left_semi").checkpoint(eager=True)
+    fresh = materialize(batch.join(target, list(keys), "left_anti"), "append_fresh")
+    rejected = materialize(batch.select(*keys).join(target, list(keys), "left_semi"), "append_rejected")
     fresh.write.mode("append").parquet(path)
     return AppendResult(fresh.count(), rejected, False)
 
@@ -90,7 +91,7 @@ def retype_columns(spark: SparkSession, path: str, schema: StructType, columns:
     n_bad = df.filter(bad).count()
     if n_bad:
         raise ContractViolation(f"{n_bad} rows hold values that are not whole numbers in range")
-    retyped = df.withColumns({c: F.col(c).cast("bigint") for c in columns}).checkpoint(eager=True)
+    retyped = materialize(df.withColumns({c: F.col(c).cast("bigint") for c in columns}), "retype")
     retyped.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -144,7 +145,7 @@ def bulk_load(files: DataFrame, schema: StructType, target: str, keys: Sequence[
     """
     spark = files.sparkSession
     cols = [f.name for f in schema.fields]
-    checked = files.checkpoint(eager=True)
+    checked = materialize(files, "load_checked")
     bad = [r["_file"] for r in checked.filter(F.col("_corrupt").isNotNull()).select("_file").distinct().collect()]
     if bad and strict:
         raise ContractViolation(f"malformed rows in {len(bad)} files: {bad[:3]}")
@@ -152,6 +153,6 @@ def bulk_load(files: DataFrame, schema: StructType, target: str, keys: Sequence[
     if not table_exists(spark, target):
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(target)
     stored = spark.read.schema(schema).parquet(target).select(*keys)
-    fresh = good.select(*cols).join(stored, list(keys), "left_anti").checkpoint(eager=True)
+    fresh = materialize(good.select(*cols).join(stored, list(keys), "left_anti"), "load_fresh")
     fresh.write.mode("append").parquet(target)
     return LoadResult(fresh.count(), bad)
