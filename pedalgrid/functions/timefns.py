@@ -16,7 +16,7 @@ WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 SECONDS_PER_DAY = 86400
 
 # Trip files write times as MM/dd/yyyy HH:mm.
-_US_MINUTE = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+_US_MINUTE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
 
 
 def _c(col: str | Column) -> Column:
@@ -27,16 +27,18 @@ def parse_wall_clock(col: str | Column) -> Column:
     """Parse ``MM/dd/yyyy HH:mm`` text to a ``timestamp_ntz``; junk gives NULL.
 
     The text must match the form exactly and name a real calendar minute.
-    No time zone is applied, so a daylight-saving gap is not shifted.
+    No time zone is applied, so a daylight-saving gap is not shifted. One
+    anchored pattern check validates the fixed-width text; the parts are then
+    cut by position, which is much cheaper than one regex capture per part.
     """
     c = _c(col)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _US_MINUTE, i).cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).cast("int")
 
     return F.when(
         c.rlike(_US_MINUTE),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp_ntz(part(7, 4), part(1, 2), part(4, 2), part(12, 2), part(15, 2), F.lit(0)),
     )
 
 

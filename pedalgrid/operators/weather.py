@@ -106,41 +106,18 @@ def _damped_step(sums: dict, p: tuple, lam: float):
     return (p[0] + da, p[1] + db)
 
 
-def exp_trend_fit(
-    data: DataFrame, group: str, x: str, y: str, max_iter: int = 100, tol: float = 1e-10,
-) -> DataFrame:
-    """Per group, least-squares ``a``, ``b`` of ``y = a * exp(-b * x)``.
+# Groups up to this many points are fitted inside one task each; larger
+# groups iterate with one Spark aggregation over all their rows per step.
+FIT_IN_TASK_MAX_ROWS = 1_000_000
 
-    Rows with NULL ``x`` or ``y`` are dropped. The fit starts from the
-    log-linear regression; every iteration tries a ladder of damping factors
-    in one aggregation and keeps the best improving step. A group stops when
-    the relative improvement of the squared error falls below ``tol``
-    (``converged``) or no damping improves it. Groups with fewer than two
-    distinct ``x`` give NULL ``a``, ``b`` and ``sse``.
+
+def _fit_loop(state: dict, evaluate, max_iter: int, tol: float) -> None:
+    """Damped Gauss-Newton steps for every group in ``state``, in place.
+
+    ``evaluate`` maps {group: [(a, b), ...]} to {group: [sums, ...]}.
     """
-    spark = data.sparkSession
-    rows = materialize(data.select(group, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).filter(
-        F.col("x").isNotNull() & F.col("y").isNotNull()
-    ), "trend_points")
-    pos = F.col("y") > 0
-    seeds = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("x").alias("nx"),
-        F.regr_slope(F.when(pos, F.log("y")), F.when(pos, F.col("x"))).alias("slope"),
-        F.regr_intercept(F.when(pos, F.log("y")), F.when(pos, F.col("x"))).alias("icpt"),
-        F.avg("y").alias("ybar"),
-    ).collect()
-    results, state = {}, {}
-    for s in seeds:
-        g = s[group]
-        if s["nx"] < 2:
-            results[g] = (s["n"], None, None, None, False)
-        elif s["slope"] is not None and s["icpt"] is not None:
-            state[g] = {"n": s["n"], "p": (math.exp(s["icpt"]), -s["slope"]), "lam": 1e-3}
-        else:
-            state[g] = {"n": s["n"], "p": (s["ybar"] or 1.0, 0.0), "lam": 1e-3}
     if state:
-        first = _sums_at(rows, group, {g: [st["p"]] for g, st in state.items()})
+        first = evaluate({g: [st["p"]] for g, st in state.items()})
         for g, st in state.items():
             st["sums"] = first[g][0]
     for _ in range(max_iter):
@@ -156,7 +133,7 @@ def exp_trend_fit(
             proposals[g] = steps
         if not proposals:
             break
-        trial = _sums_at(rows, group, {g: [q for _, q in steps] for g, steps in proposals.items()})
+        trial = evaluate({g: [q for _, q in steps] for g, steps in proposals.items()})
         for g, steps in proposals.items():
             st, old = state[g], state[g]["sums"]["sse"]
             scored = [(t["sse"], i) for i, t in enumerate(trial[g]) if math.isfinite(t["sse"])]
@@ -171,11 +148,110 @@ def exp_trend_fit(
             if (old - sse) <= tol * max(old, 1e-300):
                 st["done"] = True
                 st["converged"] = True
+
+
+def _start(n: int, nx: int, slope, icpt, ybar):
+    """Initial state of one group, or None when it has fewer than two distinct x."""
+    if nx < 2:
+        return None
+    if slope is not None and icpt is not None:
+        return {"n": n, "p": (math.exp(icpt), -slope), "lam": 1e-3}
+    return {"n": n, "p": (ybar or 1.0, 0.0), "lam": 1e-3}
+
+
+def _result(st: dict) -> tuple:
+    a, b = st["p"]
+    return st["n"], float(a), float(b), float(st["sums"]["sse"]), bool(st.get("converged"))
+
+
+def _np_sums(x, y, cands) -> list:
+    import numpy as np
+
+    out = []
+    with np.errstate(all="ignore"):
+        for a, b in cands:
+            e = np.exp(-b * x)
+            ja, jb, r = e, -a * x * e, y - a * e
+            out.append({"aa": float(ja @ ja), "ab": float(ja @ jb), "bb": float(jb @ jb),
+                        "ra": float(ja @ r), "rb": float(jb @ r), "sse": float(r @ r)})
+    return out
+
+
+def _fit_in_task(group: str, max_iter: int, tol: float):
+    import numpy as np
+    import pandas as pd
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        g = pdf[group].iloc[0]
+        x, y = pdf["x"].to_numpy(float), pdf["y"].to_numpy(float)
+        pos = y > 0
+        slope = icpt = None
+        if pos.any():
+            lx, ly = x[pos], np.log(y[pos])
+            var = float(np.mean((lx - lx.mean()) ** 2))
+            if var > 0:
+                slope = float(np.mean((lx - lx.mean()) * (ly - ly.mean()))) / var
+                icpt = float(ly.mean()) - slope * float(lx.mean())
+        st = _start(len(x), len(np.unique(x)), slope, icpt, float(y.mean()))
+        if st is None:
+            row = (len(x), None, None, None, False)
+        else:
+            state = {"g": st}
+            _fit_loop(state, lambda c: {"g": _np_sums(x, y, c["g"])}, max_iter, tol)
+            row = _result(state["g"])
+        return pd.DataFrame([(g, *row)], columns=[group, "n", "a", "b", "sse", "converged"])
+    return fit
+
+
+def exp_trend_fit(
+    data: DataFrame, group: str, x: str, y: str, max_iter: int = 100, tol: float = 1e-10,
+) -> DataFrame:
+    """Per group, least-squares ``a``, ``b`` of ``y = a * exp(-b * x)``.
+
+    Rows with NULL ``x`` or ``y`` are dropped. The fit starts from the
+    log-linear regression; every iteration tries a ladder of damping factors
+    and keeps the best improving step. A group stops when the relative
+    improvement of the squared error falls below ``tol`` (``converged``) or
+    no damping improves it. Groups with fewer than two distinct ``x`` give
+    NULL ``a``, ``b`` and ``sse``.
+
+    A count per group decides where the steps run: groups no larger than
+    ``FIT_IN_TASK_MAX_ROWS`` are fitted inside one task each
+    (``applyInPandas``, NumPy sums); otherwise every step is one Spark
+    aggregation over the group's rows, evaluating the whole damping ladder
+    at once.
+    """
+    spark = data.sparkSession
+    schema = f"{group} string, n bigint, a double, b double, sse double, converged boolean"
+    rows = materialize(data.select(
+        F.col(group).cast("string").alias(group),
+        F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"),
+    ).filter(F.col("x").isNotNull() & F.col("y").isNotNull()), "trend_points")
+    largest = rows.groupBy(group).count().agg(F.max("count")).first()[0]
+    if largest is None:
+        return spark.createDataFrame([], schema)
+    if largest <= FIT_IN_TASK_MAX_ROWS:
+        return rows.groupBy(group).applyInPandas(_fit_in_task(group, max_iter, tol), schema)
+
+    pos = F.col("y") > 0
+    seeds = rows.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("x").alias("nx"),
+        F.regr_slope(F.when(pos, F.log("y")), F.when(pos, F.col("x"))).alias("slope"),
+        F.regr_intercept(F.when(pos, F.log("y")), F.when(pos, F.col("x"))).alias("icpt"),
+        F.avg("y").alias("ybar"),
+    ).collect()
+    results, state = {}, {}
+    for s in seeds:
+        st = _start(s["n"], s["nx"], s["slope"], s["icpt"], s["ybar"])
+        if st is None:
+            results[s[group]] = (s["n"], None, None, None, False)
+        else:
+            state[s[group]] = st
+    _fit_loop(state, lambda c: _sums_at(rows, group, c), max_iter, tol)
     for g, st in state.items():
-        a, b = st["p"]
-        results[g] = (st["n"], float(a), float(b), float(st["sums"]["sse"]), bool(st.get("converged")))
+        results[g] = _result(st)
     out = [(g, n, a, b, sse, conv) for g, (n, a, b, sse, conv) in results.items()]
-    schema = f"{group} string, n bigint, a double, b double, sse double, converged boolean"
     return spark.createDataFrame(out, schema)
 
 
