@@ -103,6 +103,28 @@ SELECT area_name, count(*) AS num_stations_with_phone_unlock, sum(p) AS phone_fl
 
 AREA_AVG_RIDERSHIP_SQL = _BASE + "SELECT * FROM avg_ridership"
 
+STATION_CAPACITY_SQL = _BASE + """
+SELECT station_name, CAST(trunc(avg(capacity)) AS BIGINT) AS capacity FROM rollup GROUP BY station_name"""
+
+AREA_TRANSIT_STOPS_SQL = _BASE + """
+SELECT area_name, min(neigh_transit_stops) AS neigh_transit_stops FROM rollup GROUP BY area_name"""
+
+UNLOCK_TYPE_COUNTS_SQL = _BASE + """,
+per_station AS (
+    SELECT r.station_name, min(d.physicalkey) AS physicalkey, min(d.transitcard) AS transitcard,
+           min(d.phone) AS phone
+    FROM (SELECT DISTINCT station_name FROM rollup) r
+    JOIN station_dimension d ON d.name = r.station_name
+    GROUP BY r.station_name
+),
+sums AS (
+    SELECT coalesce(sum(physicalkey), 0) AS physicalkey, coalesce(sum(transitcard), 0) AS transitcard,
+           coalesce(sum(phone), 0) AS phone
+    FROM per_station
+)
+SELECT * FROM (UNPIVOT sums ON physicalkey, transitcard, phone INTO NAME unlock_type VALUE num_stations)"""
+
+
 TOP_AREAS_SQL = _BASE + "SELECT rank, area_name, avg_daily_ridership FROM top5"
 
 DAILY_TRIPS_SQL = _BASE + """

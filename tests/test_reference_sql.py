@@ -24,6 +24,9 @@ CASES = [
     (marts.station_day_rollup, marts_sql.STATION_DAY_ROLLUP_SQL),
     (marts.stations_per_area, marts_sql.STATIONS_PER_AREA_SQL),
     (marts.area_capacity, marts_sql.AREA_CAPACITY_SQL),
+    (marts.station_capacity, marts_sql.STATION_CAPACITY_SQL),
+    (marts.area_transit_stops, marts_sql.AREA_TRANSIT_STOPS_SQL),
+    (marts.unlock_type_counts, marts_sql.UNLOCK_TYPE_COUNTS_SQL),
     (marts.area_phone_stations, marts_sql.AREA_PHONE_STATIONS_SQL),
     (marts.area_avg_ridership, marts_sql.AREA_AVG_RIDERSHIP_SQL),
     (marts.top_areas, marts_sql.TOP_AREAS_SQL),
