@@ -155,6 +155,13 @@ station_dimension AS (
 
 TRIP_CLEAN_SQL = "WITH " + CLEAN_TRIPS_CTE.strip() + "\nSELECT * FROM clean_trips"
 
+# Cleaning with repeats removed across files: the first line of a trip in
+# (archive, file, line) order wins, wherever its copies were filed.
+TRIP_CLEAN_GLOBAL_SQL = "WITH " + CLEAN_TRIPS_CTE.replace(
+    "PARTITION BY archive_name, member_name, trip_id, start_time ORDER BY line_no",
+    "PARTITION BY trip_id, start_time ORDER BY archive_name, member_name, line_no",
+).strip() + "\nSELECT * FROM clean_trips"
+
 STATION_DIMENSION_SQL = (
     "WITH " + AREA_EDGES_CTE.strip() + ",\n" + STATION_DIMENSION_CTE.strip()
     + "\nSELECT * FROM station_dimension"

@@ -16,6 +16,7 @@ from pedalgrid.plans import core, core_sql, marts, marts_sql
 CASES = [
     (core.ridership_cube, core_sql.RIDERSHIP_CUBE_SQL),
     (core.trip_clean, core_sql.TRIP_CLEAN_SQL),
+    (core.trip_clean_global, core_sql.TRIP_CLEAN_GLOBAL_SQL),
     (core.station_dimension_build, core_sql.STATION_DIMENSION_SQL),
     (core.point_in_area, core_sql.POINT_IN_AREA_SQL),
     (marts.station_hour_stats, marts_sql.STATION_HOUR_STATS_SQL),
