@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalgrid.llm import bpe, exact_dedup, mixing, token_counts
+from pedalgrid.llm import bpe, exact_dedup, language_id, mixing, token_counts, toxicity
+from pedalgrid.llm.learning import held_out
 from pedalgrid.sources.tables import table_path
 
 
@@ -39,3 +40,20 @@ def context_limits(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of the sources by weight takes of each document."""
     return mixing.mix_sources(documents(spark, root))[0]
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document, learned from the documents that aren't held out."""
+    docs = documents(spark, root)
+    model = language_id.fit_language_model(docs.filter(~held_out()))
+    found = docs.select("doc_id", held_out().alias("held_out"), model.predict(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of each document, learned from labels that aren't held out."""
+    docs = documents(spark, root)
+    labels = spark.read.parquet(table_path(root, "labels")).filter(~held_out())
+    score = toxicity.fit_toxicity(docs, labels).score(F.col("text"))
+    return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))

@@ -20,6 +20,8 @@ RUN_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Every ASCII character but letters and digits; bytes of other characters belong to words.
+NOT_ALNUM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 
@@ -79,13 +81,19 @@ def runs(texts: pa.Array, max_bytes: int = 4 * RUN_BYTES) -> Iterator[tuple[int,
         start = end
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, bounds): one 64-bit hash per word; row i owns ``bounds[i]:bounds[i+1]``."""
+def word_hashes(
+    texts: pa.Array, breaks: np.ndarray = _IS_SPACE, prefix: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, bounds): one 64-bit hash per word; row i owns ``bounds[i]:bounds[i+1]``.
+
+    ``breaks`` marks the bytes between words. With ``prefix``, only that many
+    bytes at the start of each word are hashed.
+    """
     raw, offsets = utf8(texts)
     n = len(raw)
     if n == 0:
         return np.zeros(0, dtype=U64), np.zeros(len(texts) + 1, dtype=np.int64)
-    inside = ~_IS_SPACE[raw]
+    inside = ~breaks[raw]
     first = np.zeros(n + 1, dtype=bool)
     first[offsets] = True
     starts_mask = inside.copy()
@@ -104,6 +112,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sums = np.zeros(len(piece) + 1, dtype=U64)
         np.cumsum(_BYTE_CODE[piece] * up[:-1], out=sums[1:])
         s, e = starts[at:to] - origin, ends[at:to] - origin
+        if prefix is not None:
+            e = np.minimum(e, s + prefix)
         out[at:to] = mix((sums[e] - sums[s]) * down[s])
         at = to
     return out, np.searchsorted(starts, offsets)
