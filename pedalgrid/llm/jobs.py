@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalgrid.llm import bpe, exact_dedup, language_id, mixing, token_counts, toxicity
+from pedalgrid.llm import bpe, exact_dedup, language_id, mixing, secret_scan, token_counts, toxicity
 from pedalgrid.llm.learning import held_out
 from pedalgrid.sources.tables import table_path
 
@@ -57,3 +57,16 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     score = toxicity.fit_toxicity(docs, labels).score(F.col("text"))
     return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and positions of the secrets in each document."""
+    found = secret_scan.find_secrets(documents(spark, root).select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.RANDOM.kind)
+    return found.select(
+        "doc_id",
+        *[count(s.kind).alias(f"n_{s.kind}") for s in secret_scan.SHAPES],
+        F.sha2(secret_scan.span_list(known), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"),
+    )
