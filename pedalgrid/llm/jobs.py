@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalgrid.llm import bpe, exact_dedup, language_id, mixing, secret_scan, token_counts, toxicity
+from pedalgrid.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    mixing,
+    neighbours,
+    secret_scan,
+    token_counts,
+    toxicity,
+)
 from pedalgrid.llm.learning import held_out
 from pedalgrid.sources.tables import table_path
 
@@ -70,3 +79,9 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(secret_scan.span_list(known), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("secrets")).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = spark.read.parquet(table_path(root, "embeddings"))
+    return neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
