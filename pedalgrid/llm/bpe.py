@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from pedalgrid.llm.text_arrays import utf8
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 BATCH_CHARS = 1 << 20
-MAX_WORDS = 500_000
+MAX_WORDS = 300_000
 _NEXT_TO_SPACE = re.compile(r" \s|\s |^ | $")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -81,12 +82,12 @@ def tokenizer(path: str):
 
 
 @lru_cache(maxsize=4)
-def token_bytes(path: str) -> list[bytes]:
-    """The bytes of each id, read back through the reversed character table."""
+def token_bytes(path: str) -> pa.Array:
+    """The bytes of each id, read back through the reversed character table; the last is empty."""
     byte_of = {c: b for b, c in _SHOWN.items()}
     made = tokenizer(path)
     shown = [made.id_to_token(i) or "" for i in range(max(load_ranks(path).values()) + 1)]
-    return [bytes(byte_of[c] for c in token) for token in shown]
+    return pa.array([bytes(byte_of[c] for c in token) for token in [*shown, ""]], pa.binary())
 
 
 class WordTable:
@@ -111,10 +112,14 @@ class WordTable:
 
     def add(self, words: list[str], known: dict[str, int], space: str) -> None:
         merge, ids, sizes = self.tokenizer.model.tokenize, [], []
+        shown_space = space.translate(_SHOWN)
         for word in words:
             held = len(ids)
-            for match in _MATCHES.findall(space + word):
-                ids += [t.id for t in merge(match.encode().decode("latin-1").translate(_SHOWN))]
+            if word.isascii() and word.isalpha():  # one match, and letters stand for themselves
+                ids += [t.id for t in merge(shown_space + word)]
+            else:
+                for match in _MATCHES.findall(space + word):
+                    ids += [t.id for t in merge(match.encode().decode("latin-1").translate(_SHOWN))]
             sizes.append(len(ids) - held)
         at = len(self.bounds) - 1
         self.ids = np.concatenate([self.ids, np.array(ids, dtype=np.int32)])
@@ -197,7 +202,7 @@ def token_starts(text: Column, ranks_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def starts(texts: pa.Array) -> pa.Array:
         ids, bounds = _encoded(texts, ranks_path)
-        lengths = np.array([len(b) for b in token_bytes(ranks_path)])[ids]
+        lengths = pc.binary_length(token_bytes(ranks_path)).to_numpy()[ids]
         raw, offsets = utf8(texts)
         character = np.cumsum((raw & 0xC0) != 0x80) - 1
         first = np.append(character, len(character))[offsets[:-1]]
@@ -210,15 +215,15 @@ def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes that a sequence of ids stands for."""
     @F.arrow_udf("binary")
     def decoded(sequences: pa.Array) -> pa.Array:
+        if sequences.null_count:
+            sequences = pa.array([s or [] for s in sequences.to_pylist()], pa.list_(pa.int32()))
         table = token_bytes(ranks_path)
-        known = range(len(table))
-        flat = sequences.flatten().to_pylist() if sequences.null_count == 0 else None
-        if flat is None:
-            rows = (s or [] for s in sequences.to_pylist())
-            return pa.array([b"".join(table[i] for i in s if i in known) for s in rows], pa.binary())
-        parts = [table[i] if i is not None and 0 <= i < len(table) else b"" for i in flat]
-        ends = np.cumsum(np.diff(sequences.offsets.to_numpy())).tolist()
-        return pa.array([b"".join(parts[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())
+        nothing = len(table) - 1
+        flat = sequences.flatten().fill_null(nothing).to_numpy()
+        joined = table.take(pa.array(np.where((flat < 0) | (flat > nothing), nothing, flat)))
+        bounds = sequences.offsets.to_numpy()
+        edges = np.frombuffer(joined.buffers()[1], np.int32)[bounds - bounds[0]]
+        return pa.Array.from_buffers(pa.binary(), len(sequences), [None, pa.py_buffer(edges), joined.buffers()[2]])
 
     return decoded(ids)
 
