@@ -11,6 +11,7 @@ from pedalgrid.llm import (
     language_id,
     mixing,
     neighbours,
+    ngram_join,
     secret_scan,
     token_counts,
     toxicity,
@@ -85,3 +86,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = spark.read.parquet(table_path(root, "embeddings"))
     return neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    found = ngram_join.similar_documents(documents(spark, root), words=3, percent=90)
+    return found.withColumnRenamed("n_ngrams", "n_shingles")
