@@ -1,4 +1,4 @@
-"""Connected components of a table of links."""
+"""Connected components, and comparisons within clusters of candidates."""
 
 from __future__ import annotations
 
@@ -34,3 +34,38 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(
             small.filter(F.col("node") != F.col("root")).unionByName(least.withColumnRenamed("_least", "root")).distinct(),
             "links")
+
+
+BLOCK_ROWS = 1024
+
+
+def place_in_clusters(clusters: DataFrame, sizes: DataFrame, block_size: int) -> DataFrame:
+    """(node, cluster, blocks) of every node of ``clusters`` (node, root).
+
+    ``sizes`` has the size of each node. A cluster is cut into blocks of about
+    ``BLOCK_ROWS`` nodes or ``block_size`` in total.
+    """
+    hubs = clusters.select(F.col("root").alias("node"), "root").distinct()
+    members = clusters.unionByName(hubs).join(sizes, "node")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("size") / block_size)).cast("int")
+    counted = members.groupBy("root").agg(blocks.alias("blocks"))
+    return materialize(members.join(counted, "root").select("node", F.col("root").alias("cluster"), "blocks"), "clusters")
+
+
+def pair_blocks(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` (node, cluster, blocks, ...) once for each comparison that they take part in.
+
+    Rows of one ``pair`` are compared in one task. Small clusters share a pair;
+    of a large one, every two blocks meet once, as ``side`` 0 and 1, and each
+    block meets itself as side 0. ``count`` is the number of rows.
+    """
+    alone = F.struct(
+        F.pmod(F.xxhash64("cluster"), F.lit(count // BLOCK_ROWS + 1)).alias("at"), F.lit(-1).alias("i"), F.lit(-1).alias("j"))
+    two = F.struct(F.col("cluster").alias("at"), F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"))
+    return (
+        rows.withColumn("_own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("pair", F.when(F.col("blocks") == 1, alone).otherwise(two))
+        .withColumn("side", (F.col("_own") > F.col("_other")).cast("int"))
+        .drop("_own", "_other", "blocks")
+    )

@@ -9,6 +9,7 @@ from pedalgrid.llm import (
     bpe,
     exact_dedup,
     language_id,
+    line_dedup,
     mixing,
     neighbours,
     ngram_join,
@@ -92,3 +93,9 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share nine tenths of their three-word shingles."""
     found = ngram_join.similar_documents(documents(spark, root), words=3, percent=90)
     return found.withColumnRenamed("n_ngrams", "n_shingles")
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the lines that occur before, exactly or nearly."""
+    return line_dedup.drop_repeated_lines(documents(spark, root).select("doc_id", "text")).select(
+        "doc_id", "n_lines", "n_dropped", "text")

@@ -28,12 +28,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalgrid.llm.components import connected_components
+from pedalgrid.llm.components import connected_components, pair_blocks, place_in_clusters
 from pedalgrid.llm.text_arrays import U64, mix, runs, word_hashes
 from pedalgrid.session import broadcast_if_small, materialize
 
 BAND = 1.25  # sizes of one band differ by at most this factor
-BLOCK_DOCS = 1024
 BLOCK_NGRAMS = 1 << 20
 FRAGMENT_NGRAMS = 4096
 
@@ -139,7 +138,7 @@ def block_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, perce
 
 def _compared(percent: int):
     def compare(group: pa.Table) -> pa.Table:
-        cluster, ids, side = (group[c].to_numpy() for c in ("cluster", "doc_id", "side"))
+        cluster, ids, side = (group[c].to_numpy() for c in ("cluster", "node", "side"))
         sets = [np.frombuffer(s, dtype=U64) for s in group["ngrams"].to_pylist()]
         order = np.argsort(cluster, kind="stable")
         cuts = np.flatnonzero(np.diff(cluster[order])) + 1
@@ -170,35 +169,19 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         F.col("hub") < F.col("last")).drop("last")
     clusters = connected_components(parts.join(shared, "signature").select("first_id", "hub"))
 
-    hubs = clusters.select(F.col("root").alias("node"), "root").distinct()
-    members = clusters.unionByName(hubs).join(
-        classes.select(F.col("first_id").alias("node"), "n_ngrams"), "node")
-    sized = members.groupBy("root").agg(F.count(F.lit(1)).alias("_docs"), F.sum("n_ngrams").alias("_ngrams"))
-    blocks = F.ceil(F.greatest(F.col("_docs") / BLOCK_DOCS, F.col("_ngrams") / BLOCK_NGRAMS)).cast("int")
-    placed = materialize(members.join(sized.select("root", blocks.alias("blocks")), "root").select(
-        F.col("node").alias("doc_id"), F.col("root").alias("cluster"), "blocks"), "clusters")
-    bins = placed.count() // BLOCK_DOCS + 1
+    sizes = classes.select(F.col("first_id").alias("node"), F.col("n_ngrams").alias("size"))
+    placed = place_in_clusters(clusters, sizes, BLOCK_NGRAMS)
 
     def with_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array([s.tobytes() for s in ngram_sets(batch.column("text"), words)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("doc_id", "cluster", "blocks")] + [sets],
-                ["doc_id", "cluster", "blocks", "ngrams"])
-
-    sets = texts.join(broadcast_if_small(placed), "doc_id").select("doc_id", "text", "cluster", "blocks").mapInArrow(
-        with_ngrams, "doc_id bigint, cluster bigint, blocks int, ngrams binary")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    paired = (
-        sets.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("_pair", F.when(F.col("blocks") == 1, F.struct(
-            F.pmod(F.xxhash64("cluster"), F.lit(bins)).alias("at"), F.lit(-1).alias("i"), F.lit(-1).alias("j"),
-        )).otherwise(F.struct(
-            F.col("cluster").alias("at"), F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"))))
-        .withColumn("side", (F.col("_own") > F.col("_other")).cast("int"))
-    )
-    links = paired.select("_pair", "cluster", "doc_id", "side", "ngrams").groupBy("_pair").applyInArrow(
-        _compared(percent), "a bigint, b bigint")
+                [batch.column(c) for c in ("node", "cluster", "blocks")] + [sets],
+                ["node", "cluster", "blocks", "ngrams"])
+
+    sets = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(placed), "node").select(
+        "node", "text", "cluster", "blocks").mapInArrow(with_ngrams, "node bigint, cluster bigint, blocks int, ngrams binary")
+    links = pair_blocks(sets, placed.count()).groupBy("pair").applyInArrow(_compared(percent), "a bigint, b bigint")
     components = connected_components(links)
     reached = classes.select("set_key", "first_id").join(
         components.withColumnRenamed("node", "first_id"), "first_id", "left"

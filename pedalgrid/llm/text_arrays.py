@@ -59,6 +59,18 @@ class _Powers:
 _POWERS = _Powers()
 
 
+class Prefixes:
+    """Hashes of any byte ranges of one array, from running sums."""
+
+    def __init__(self, raw: np.ndarray):
+        up, self.down = _POWERS.upto(len(raw) + 1)
+        self.sums = np.zeros(len(raw) + 1, dtype=U64)
+        np.cumsum(_BYTE_CODE[raw] * up[:-1], out=self.sums[1:])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.down[start])
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of an Arrow string array; NULL counts as an empty text."""
     arr = texts.cast(pa.large_string()).fill_null("")
