@@ -44,7 +44,7 @@ def geojson_parts(geometry: str | Column) -> Column:
 # Longitude and latitude of a Python-style point literal such as
 # {'type': 'Point', 'coordinates': (-79.3, 43.6)}; the text is never evaluated.
 _NUM = r"([-+]?[0-9]*\.?[0-9]+(?:[eE][-+]?[0-9]+)?)"
-_POINT_LITERAL = r"['\"]coordinates['\"]\s*:\s*[\(\[]\s*" + _NUM + r"\s*,\s*" + _NUM + r"\s*[\)\]]"
+_POINT_LITERAL = r"['\"]coordinates['\"]\s*:\s*[\(\[]\s*" + _NUM + r"\s*,\s*" + _NUM + r"(?:\s*,[^\)\]]*)?[\)\]]"
 
 
 def point_literal_lon(text: str | Column) -> Column:

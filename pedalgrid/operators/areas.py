@@ -78,9 +78,7 @@ def census_profile_transpose(census: DataFrame) -> DataFrame:
     NULL when either is missing. Headers are not repaired.
     """
     wanted = [CENSUS_NUMBER, *CENSUS_FIGURES]
-    rows = census.filter(
-        (F.col("column_name") != CENSUS_TOTAL_COLUMN) & F.col("characteristic").isin(*wanted)
-    )
+    rows = census.filter(F.col("column_name") != CENSUS_TOTAL_COLUMN)
     wide = rows.groupBy("column_name").pivot("characteristic", wanted).agg(F.max("value"))
     number = F.nullif(F.col(f"`{CENSUS_NUMBER}`"), F.lit(""))
     return wide.select(

@@ -1,9 +1,8 @@
 """Statistics: exact quantiles at scale, summaries, correlations, value counts.
 
-Exact quantiles of one column over a whole table never gather all values in
-one task. Small inputs (counted first) use ``percentile`` directly; larger
-ones bracket each target rank between two ``percentile_approx`` values and
-rank only the few rows inside the bracket.
+Exact quantiles fold the column to one count per value and narrow the range
+around each rank by counts per bin, so neither ties nor size send rows to the
+driver or gather a column in one task.
 """
 
 from __future__ import annotations
@@ -14,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many values an exact percentile is computed in one aggregate.
-EXACT_IN_ONE_TASK = 1_000_000
-# Rows a bracket may hold before it is ranked (rank error budget of the sketch).
-BRACKET_ROWS = 4_000
+from pedalgrid.session import materialize
+
+# Bins into which a range of values is cut at a time; as many rows reach the driver.
+BINS = 1000
 
 
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> dict[float, float | None]:
@@ -28,36 +27,40 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> dict[
     """
     v = F.col(column).cast("double")
     vals = df.select(v.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    n = vals.count()
-    if n == 0:
+    folded = materialize(vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")), "value_counts")
+    n, low, high = folded.agg(F.sum("_n"), F.min("_v"), F.max("_v")).first()
+    if not n:
         return {p: None for p in probs}
-    if n <= EXACT_IN_ONE_TASK:
-        got = vals.agg(F.percentile("_v", list(probs)).alias("q")).first()["q"]
-        return dict(zip(probs, got))
-    return {p: _bracketed_quantile(vals, n, p) for p in probs}
-
-
-def _bracketed_quantile(vals: DataFrame, n: int, p: float) -> float:
-    h = (n - 1) * p
-    lo = int(math.floor(h))
-    hi = min(lo + 1, n - 1)
-    accuracy = max(10_000, math.ceil(4 * n / BRACKET_ROWS))
-    margin = math.ceil(2 * n / accuracy) + 1
-    while True:
-        p_lo = max(0.0, (lo - margin) / n)
-        p_hi = min(1.0, (hi + 1 + margin) / n)
-        a, b = vals.agg(F.percentile_approx("_v", [p_lo, p_hi], accuracy)).first()[0]
-        below, inside = vals.agg(
-            F.count_if(F.col("_v") < a), F.count_if(F.col("_v").between(a, b))
-        ).first()
-        if below <= lo and below + inside > hi:
-            break
-        margin *= 4
-    ranked = (
-        vals.filter(F.col("_v").between(a, b)).orderBy("_v").limit(hi - below + 1).collect()
-    )
-    v_lo, v_hi = ranked[lo - below]["_v"], ranked[hi - below]["_v"]
-    return v_lo + (h - lo) * (v_hi - v_lo)
+    places = {p: (n - 1) * p for p in probs}
+    ranks = {min(math.floor(h) + i, n - 1) for h in places.values() for i in (0, 1)}
+    at = _values_at(folded, low, high, ranks)
+    found = {}
+    for p, h in places.items():
+        below = math.floor(h)
+        a, b = at[below], at[min(below + 1, n - 1)]
+        found[p] = a if a == b else a + (h - below) * (b - a)
+    return found
+
+
+def _values_at(folded: DataFrame, low: float, high: float, ranks: set[int]) -> dict[int, float]:
+    """The value at each rank, by narrowing the range around it until one value is left."""
+    found, waiting = {}, [(low, high, 0, ranks)]
+    while waiting:
+        low, high, before, wanted = waiting.pop()
+        if low == high:
+            found |= dict.fromkeys(wanted, low)
+            continue
+        v = F.col("_v")
+        place = F.floor((v - low) / F.lit(high - low) * BINS)
+        counted = folded.filter(v.between(low, high)).groupBy(
+            F.when(v == low, 0).when(v == high, BINS).otherwise(F.least(place, F.lit(BINS - 1))).alias("bin")
+        ).agg(F.sum("_n").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high"))
+        for r in sorted(counted.collect(), key=lambda r: r["low"]):
+            inside = {k for k in wanted if before <= k < before + r["n"]}
+            if inside:
+                waiting.append((r["low"], r["high"], before, inside))
+            before += r["n"]
+    return found
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -264,18 +264,18 @@ def load_trips(ctx: Context, out: str) -> tuple[DataFrame, str, wh.LoadResult]:
     wh.export_csv_chunks(ctx.trips, export, EXPORT_ROWS_PER_FILE, CLEAN_COLUMNS)
     files = wh.read_csv_chunks(ctx.spark, export, CLEAN_TRIPS)
     result = wh.bulk_load(files, CLEAN_TRIPS, target, TRIP_KEY)
-    return files.drop("_corrupt", "_file"), target, result
+    return ctx.trips.select(*CLEAN_COLUMNS), target, result
 
 
 def trip_table_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load exported trip files into an empty typed table; reconcile the counts."""
+    """Load exported trip files into an empty typed table; reconcile with the clean trips."""
     ctx = Context(spark, root)
     source, target, result = load_trips(ctx, run_dir(spark, "load"))
     if result.bad_files:
         raise AssertionError(f"malformed export files: {result.bad_files[:3]}")
     table = spark.read.parquet(target)
     if table.count() != source.count():
-        raise AssertionError("loaded rows do not reconcile with the exported rows")
+        raise AssertionError("loaded rows do not reconcile with the clean trips")
     return table.select(*LOADED_COLUMNS)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pedalgrid.operators import ridership as rc
 from pedalgrid.plans.context import Context
 from pedalgrid.session import run_dir
+from pedalgrid.sinks.warehouse import is_folder
+from pedalgrid.sources.tables import table_path
 from pedalgrid.streaming.live import FirstLineBatches, LiveAggregate, run_available, trip_line_stream
 
 LIVE_CUBE_MEASURES = ["num_trips", "trip_duration", "num_docks"]
@@ -41,7 +43,10 @@ def hour_departures_aggregate() -> LiveAggregate:
 def _run(spark: SparkSession, root: str, agg: LiveAggregate, name: str) -> tuple[FirstLineBatches, LiveAggregate]:
     out = run_dir(spark, name)
     handler = FirstLineBatches(f"{out}/tables", [agg])
-    run_available(trip_line_stream(spark, root, "trip_records.parquet"), handler, f"{out}/checkpoint")
+    table = table_path(root, "trip_records")
+    # A stream reads folders: the table's own, or the one that holds its single file.
+    source = (table, "*.parquet") if is_folder(spark, table) else (root, "trip_records.parquet")
+    run_available(trip_line_stream(spark, *source), handler, f"{out}/checkpoint")
     return handler, agg
 
 

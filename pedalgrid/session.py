@@ -77,10 +77,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
         return F.broadcast(df)
     return df
 
-
-def ensure_rows(df: DataFrame, max_rows: int, what: str) -> int:
-    """Count ``df`` and fail when it exceeds ``max_rows``; returns the count."""
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{what} has {n} rows, more than the bound of {max_rows}")
-    return n

@@ -17,11 +17,25 @@ from pedalgrid.operators.quality import ContractViolation, enforce
 from pedalgrid.session import materialize
 
 
+# Fields keep their outer spaces, quotes and line breaks; a quote is doubled.
+CSV_OPTIONS = {
+    "header": True, "nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds data; what a stopped first write leaves behind is no table."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs = p.getFileSystem(conf)
+    return fs.exists(p) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(p))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], report: DataFrame | None = None) -> None:
@@ -104,10 +118,9 @@ def export_csv_chunks(df: DataFrame, path: str, rows_per_file: int, columns: Seq
     out = df.select(*(columns or df.columns))
     (out.write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
-        .option("header", True)
+        .options(**CSV_OPTIONS)
+        .option("quoteAll", True)
         .option("compression", "gzip")
-        .option("nullValue", "\\N")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path))
 
@@ -120,12 +133,11 @@ def read_csv_chunks(spark: SparkSession, path: str, schema: StructType) -> DataF
     """
     with_corrupt = StructType(list(schema.fields) + [StructField("_corrupt", StringType(), True)])
     raw = (spark.read.schema(with_corrupt)
-           .option("header", True)
-           .option("nullValue", "\\N")
+           .options(**CSV_OPTIONS)
+           .option("multiLine", True)
            .option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", "_corrupt")
            .option("enforceSchema", True)
-           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
            .csv(path))
     return raw.withColumn("_file", F.col("_metadata.file_path"))
 

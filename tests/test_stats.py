@@ -1,4 +1,4 @@
-"""Exact quantiles, in one aggregate and through the bracketing path."""
+"""Exact quantiles, value counts and repeated rows."""
 
 from __future__ import annotations
 
@@ -30,18 +30,18 @@ def test_no_values(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_bracketed_path_is_exact(spark, monkeypatch, seed):
+def test_quantiles_with_ties_and_a_long_tail(spark, monkeypatch, seed):
     rng = random.Random(seed)
-    # Many ties plus a long tail, as durations have.
-    values = [float(rng.choice([60, 120, 300])) for _ in range(3000)]
-    values += [rng.lognormvariate(6, 1.5) for _ in range(20000)]
-    monkeypatch.setattr(stats, "EXACT_IN_ONE_TASK", 100)
-    monkeypatch.setattr(stats, "BRACKET_ROWS", 500)
+    values = [60.0] * 30000 + [rng.lognormvariate(6, 1.5) for _ in range(20000)] + [-1e12, 1e12]
+    collected = []
+    collect = type(spark.range(0)).collect
+    monkeypatch.setattr(type(spark.range(0)), "collect", lambda df: collected.append(collect(df)) or collected[-1])
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
     got = stats.exact_quantiles(values_frame(spark, values), "v", probs)
     want = np.quantile(np.array(values), probs)
     for p, w in zip(probs, want):
         assert math.isclose(got[p], w, rel_tol=1e-12), (p, got[p], w)
+    assert max(map(len, collected)) <= stats.BINS + 1
 
 
 def test_value_counts_and_duplicates(spark):
