@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pedalgrid.llm.text_arrays import utf8
@@ -185,7 +185,8 @@ def encode(text: Column, ranks_path: str) -> Column:
         ids, bounds = _encoded(texts, ranks_path)
         return _lists(bounds, ids)
 
-    return token_ids(text)
+    # Otherwise the optimizer may copy the call into every expression that uses the ids.
+    return token_ids.asNondeterministic()(text)
 
 
 def count_tokens(text: Column, ranks_path: str) -> Column:
@@ -235,8 +236,3 @@ def decode_text(ids: Column, ranks_path: str) -> Column:
         return pa.array([(b.as_py() or b"").decode("utf-8", "replace") for b in raw], pa.string())
 
     return readable(decode(ids, ranks_path))
-
-
-def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids``; columns of that name are replaced."""
-    return docs.withColumn("token_ids", encode(F.col(text), ranks_path))
