@@ -2,12 +2,13 @@
 
 N-grams are ordered by a hash, and this order is cut into fragments. Two sets
 that are similar enough differ in at most ``d`` n-grams, so of ``d + 1``
-fragments at least one is the same in both. Documents that share a fragment
-form a cluster of candidates. Within a cluster the n-grams are counted
+fragments at least one is the same in both. A few more fragments are cut, so
+that similar sets share several, and a set without so many shared ones is left
+out. The others form clusters of candidates by the fragments they share. Within a cluster the n-grams are counted
 fragment by fragment, the partial overlaps are summed per pair, and the exact
 similarity decides; nothing similar is missed and nothing else is linked.
 
-Equal sets are one class from the start and are compared once. Large clusters
+Equal sets, told by a 64-bit hash, are compared once. Large clusters
 are compared in blocks, and each comparison returns at most one link per
 document. A hot cluster costs time with the square of its size, in blocks of
 bounded memory, but never a row per pair.
@@ -21,7 +22,7 @@ without an identifier is linked with nothing and has no component.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,46 +58,46 @@ def band(size: int) -> int:
     return int(math.log(size) / math.log(BAND) + 1e-9)
 
 
-def signatures(ngrams: np.ndarray, percent: int) -> np.ndarray:
-    """One hash per fragment, under each band of sizes that a partner may have.
+def signatures(ngrams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """(a hash per fragment, how many of them a partner has at least).
 
-    A few fragments more than needed are cut, so that an untouched one isn't
-    empty in both sets; a set with more empty ones than that is marked so.
+    Fragments are cut anew for each band of sizes that a partner may have.
+    Empty ones are left out; a set with more of them than spare ones is marked.
     """
-    n, out = len(ngrams), []
+    n, out, needed = len(ngrams), [], []
     total = np.concatenate([np.zeros(1, dtype=U64), np.cumsum(mix(ngrams))])
     for b in range(band(n), band(max(n * 100 // percent, n)) + 1):
         largest = math.floor(BAND ** (b + 1) + 1e-6)
         apart = 2 * largest * (100 - percent) // (100 + percent)
         if apart == 0:
             continue  # only equal sets are similar
-        spare = 2 + apart // 50
+        spare = 2 + apart // 8
         count = apart + 1 + spare
         edges = np.arange(1, count, dtype=U64) * U64((1 << 64) // count)
         cuts = np.concatenate([[0], np.searchsorted(ngrams, edges), [n]])
         full = np.flatnonzero(np.diff(cuts))
         sums = total[cuts[full + 1]] - total[cuts[full]]
         out.append(mix(sums + mix(full.astype(U64) + U64((b + 1) << 32))))
-        if count - len(full) > spare:
+        empty = count - len(full)
+        needed.append(max(1, 1 + spare - empty))
+        if empty > spare:
             out.append(mix(np.array([b], dtype=U64)))
-    return np.concatenate([np.zeros(0, dtype=U64), *out]).view(np.int64)
+    return np.concatenate([np.zeros(0, dtype=U64), *out]).view(np.int64), min(needed, default=1)
 
 
-def _sketched(words: int, percent: int):
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def set_hash(ngrams: np.ndarray) -> int:
+    return int(mix(np.array([mix(ngrams).sum()]) + U64(len(ngrams))).view(np.int64)[0])
+
+
+def _mapped(words: int, columns: list[str], rows: Callable[[list[np.ndarray], pa.RecordBatch], list]):
+    """A batch function that makes rows of the n-gram sets of whole texts."""
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, sketches = [], [], []
-            for ngrams in ngram_sets(batch.column("text"), words):
-                sizes.append(len(ngrams))
-                keys.append(mix(ngrams).sum().tobytes() + mix(ngrams ^ U64(0x5BD1E995)).sum().tobytes())
-                sketches.append(signatures(ngrams, percent) if len(ngrams) else ngrams.view(np.int64))
-            bounds = np.concatenate([[0], np.cumsum([len(s) for s in sketches])]).astype(np.int32)
-            flat = np.concatenate([np.zeros(0, dtype=np.int64), *sketches])
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)),
-            ], ["doc_id", "n_ngrams", "set_key", "signatures"])
-    return sketch
+            for start, end in runs(batch.column("text")):
+                part = batch.slice(start, end - start)
+                made = rows(list(ngram_sets(part.column("text"), words)), part)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in made], columns)
+    return mapped
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -157,37 +158,43 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     identifier that links reach.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    sized = lambda sets, part: [
+        part.column("doc_id"), np.array([len(s) for s in sets], np.int64), np.array([set_hash(s) for s in sets], np.int64)]
     rows = materialize(texts.mapInArrow(
-        _sketched(words, percent), "doc_id bigint, n_ngrams bigint, set_key binary, signatures array<bigint>"), "sketches")
-    known = rows.filter((F.col("n_ngrams") > 0) & F.col("doc_id").isNotNull())
-    classes = materialize(known.groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.min_by("signatures", "doc_id").alias("signatures"),
-        F.first("n_ngrams").alias("n_ngrams")), "classes")
-
-    parts = classes.select("first_id", F.explode("signatures").alias("signature"))
-    shared = parts.groupBy("signature").agg(F.min("first_id").alias("hub"), F.max("first_id").alias("last")).filter(
-        F.col("hub") < F.col("last")).drop("last")
-    clusters = connected_components(parts.join(shared, "signature").select("first_id", "hub"))
-
-    sizes = classes.select(F.col("first_id").alias("node"), F.col("n_ngrams").alias("size"))
+        _mapped(words, ["doc_id", "n_ngrams", "node"], sized), "doc_id bigint, n_ngrams bigint, node bigint"), "sets")
+    known = (F.col("n_ngrams") > 0) & F.col("doc_id").isNotNull()
+
+    def signed(sets: list[np.ndarray], _) -> list:
+        made = [(set_hash(s), *signatures(s, percent)) for s in sets if len(s)]
+        counts = [len(m[1]) for m in made]
+        repeat = lambda values: np.repeat(np.array(values, dtype=np.int64), counts)
+        return [repeat([m[0] for m in made]), np.concatenate([np.zeros(0, np.int64), *[m[1] for m in made]]),
+                repeat([m[2] for m in made])]
+
+    present = texts.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("text")
+    parts = present.mapInArrow(
+        _mapped(words, ["node", "signature", "needed"], signed), "node bigint, signature bigint, needed bigint")
+
+    def in_common(parts: DataFrame) -> DataFrame:
+        """Signatures of two or more sets, with the smallest of these."""
+        held = parts.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+        return held.filter(F.col("hub") < F.col("last")).drop("last")
+
+    shared = materialize(in_common(parts).select("signature"), "shared")
+    met = materialize(parts.join(broadcast_if_small(shared), "signature").distinct(), "met")
+    enough = met.groupBy("node", "needed").count().filter(F.col("count") >= F.col("needed")).select("node")
+    kept = materialize(met.join(enough, "node").select("node", "signature"), "met")
+    clusters = connected_components(kept.join(in_common(kept), "signature").select("node", "hub"))
+    sizes = rows.filter(known).select("node", F.col("n_ngrams").alias("size")).distinct()
     placed = place_in_clusters(clusters, sizes, BLOCK_NGRAMS)
 
-    def with_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = pa.array([s.tobytes() for s in ngram_sets(batch.column("text"), words)], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("node", "cluster", "blocks")] + [sets],
-                ["node", "cluster", "blocks", "ngrams"])
-
-    sets = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(placed), "node").select(
-        "node", "text", "cluster", "blocks").mapInArrow(with_ngrams, "node bigint, cluster bigint, blocks int, ngrams binary")
-    links = pair_blocks(sets, placed.count()).groupBy("pair").applyInArrow(_compared(percent), "a bigint, b bigint")
-    components = connected_components(links)
-    reached = classes.select("set_key", "first_id").join(
-        components.withColumnRenamed("node", "first_id"), "first_id", "left"
-    ).select("set_key", F.coalesce("root", "first_id").alias("_component"))
-    return rows.select("doc_id", "n_ngrams", "set_key").join(reached, "set_key", "left").select(
-        "doc_id", "n_ngrams",
-        F.when((F.col("n_ngrams") > 0) & F.col("doc_id").isNotNull(), F.col("_component"))
-        .otherwise(F.col("doc_id")).alias("component_id"),
-    )
+    spelled = lambda sets, _: [np.array([set_hash(s) for s in sets], np.int64), pa.array([s.tobytes() for s in sets], pa.binary())]
+    sets = present.mapInArrow(_mapped(words, ["node", "ngrams"], spelled), "node bigint, ngrams binary")
+    candidates = sets.join(broadcast_if_small(placed), "node").dropDuplicates(["node"])
+    links = pair_blocks(candidates, placed.count()).groupBy("pair").applyInArrow(_compared(percent), "a bigint, b bigint")
+
+    reached = rows.join(connected_components(links), "node", "left").select(
+        "doc_id", "n_ngrams", F.when(known, F.coalesce("root", "node")).alias("_component"))
+    first = reached.groupBy("_component").agg(F.min("doc_id").alias("_first"))
+    return reached.join(first, "_component", "left").select(
+        "doc_id", "n_ngrams", F.when(known, F.col("_first")).otherwise(F.col("doc_id")).alias("component_id"))
