@@ -82,7 +82,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
-def runs(texts: pa.Array, max_bytes: int = 4 * RUN_BYTES) -> Iterator[tuple[int, int]]:
+def runs(texts: pa.Array, max_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of ``texts`` that hold about ``max_bytes`` bytes each."""
     _, offsets = utf8(texts)
     start, n = 0, len(texts)
