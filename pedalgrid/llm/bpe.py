@@ -32,7 +32,7 @@ from pedalgrid.llm.text_arrays import utf8
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 BATCH_CHARS = 1 << 20
-MAX_WORDS = 300_000
+MAX_WORDS = 100_000
 _NEXT_TO_SPACE = re.compile(r" \s|\s |^ | $")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -57,7 +57,11 @@ _MATCHES = regex.compile(SPLIT)
 _SHOWN = dict(enumerate(byte_characters()))
 
 
-@lru_cache(maxsize=4)
+def spell(token: bytes) -> str:
+    """``token`` with one printable character per byte."""
+    return token.decode("latin-1").translate(_SHOWN)
+
+
 def load_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as f:
         pairs = (line.split() for line in f if line.strip())
@@ -70,7 +74,7 @@ def tokenizer(path: str):
     from tokenizers import Tokenizer, models
 
     ranks = load_ranks(path)
-    shown = {token: token.decode("latin-1").translate(_SHOWN) for token in ranks}
+    shown = {token: spell(token) for token in ranks}
     merges = [
         (shown[token[:i]], shown[token[i:]])
         for token in sorted(ranks, key=ranks.get)
@@ -83,11 +87,14 @@ def tokenizer(path: str):
 
 @lru_cache(maxsize=4)
 def token_bytes(path: str) -> pa.Array:
-    """The bytes of each id, read back through the reversed character table; the last is empty."""
-    byte_of = {c: b for b, c in _SHOWN.items()}
-    made = tokenizer(path)
-    shown = [made.id_to_token(i) or "" for i in range(max(load_ranks(path).values()) + 1)]
-    return pa.array([bytes(byte_of[c] for c in token) for token in [*shown, ""]], pa.binary())
+    """The bytes of each id, read back through the reversed character table; the last is empty.
+
+    This needs no tokenizer, so a task that only decodes stays small.
+    """
+    byte_of = str.maketrans({c: chr(b) for b, c in _SHOWN.items()})
+    shown = {rank: spell(token) for token, rank in load_ranks(path).items()}
+    return pa.array(
+        [shown.get(i, "").translate(byte_of).encode("latin-1") for i in range(max(shown) + 2)], pa.binary())
 
 
 class WordTable:
@@ -119,7 +126,7 @@ class WordTable:
                 ids += [t.id for t in merge(shown_space + word)]
             else:
                 for match in _MATCHES.findall(space + word):
-                    ids += [t.id for t in merge(match.encode().decode("latin-1").translate(_SHOWN))]
+                    ids += [t.id for t in merge(spell(match.encode()))]
             sizes.append(len(ids) - held)
         at = len(self.bounds) - 1
         self.ids = np.concatenate([self.ids, np.array(ids, dtype=np.int32)])
@@ -175,7 +182,7 @@ def _encoded(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.astype(np.int32, copy=False)))
 
 
 def encode(text: Column, ranks_path: str) -> Column:
@@ -212,23 +219,42 @@ def token_starts(text: Column, ranks_path: str) -> Column:
     return starts(text)
 
 
+def _decoded(sequences: pa.Array, path: str) -> pa.Array:
+    """The bytes of each sequence of ids."""
+    if sequences.null_count:
+        sequences = pa.array([s or [] for s in sequences.to_pylist()], pa.list_(pa.int32()))
+    table = token_bytes(path)
+    nothing = len(table) - 1
+    flat = sequences.flatten().fill_null(nothing).to_numpy()
+    joined = table.take(pa.array(np.where((flat < 0) | (flat > nothing), nothing, flat)))
+    bounds = sequences.offsets.to_numpy()
+    edges = np.frombuffer(joined.buffers()[1], np.int32)[bounds - bounds[0]]
+    return pa.Array.from_buffers(pa.binary(), len(sequences), [None, pa.py_buffer(edges), joined.buffers()[2]])
+
+
 def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes that a sequence of ids stands for."""
     @F.arrow_udf("binary")
     def decoded(sequences: pa.Array) -> pa.Array:
-        if sequences.null_count:
-            sequences = pa.array([s or [] for s in sequences.to_pylist()], pa.list_(pa.int32()))
-        table = token_bytes(ranks_path)
-        nothing = len(table) - 1
-        flat = sequences.flatten().fill_null(nothing).to_numpy()
-        joined = table.take(pa.array(np.where((flat < 0) | (flat > nothing), nothing, flat)))
-        bounds = sequences.offsets.to_numpy()
-        edges = np.frombuffer(joined.buffers()[1], np.int32)[bounds - bounds[0]]
-        return pa.Array.from_buffers(pa.binary(), len(sequences), [None, pa.py_buffer(edges), joined.buffers()[2]])
+        return _decoded(sequences, ranks_path)
 
     return decoded(ids)
 
 
+def round_trip(text: Column, ranks_path: str) -> Column:
+    """Struct (ids, decoded): token ids of each whole text, and the bytes that these decode to.
+
+    One pass through Python does both, so the ids cross to the workers only once.
+    """
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids, bounds = _encoded(texts, ranks_path)
+        made = _lists(bounds, ids)
+        return pa.StructArray.from_arrays([made, _decoded(made, ranks_path)], ["ids", "decoded"])
+
+    return both.asNondeterministic()(text)
+
+
 def decode_text(ids: Column, ranks_path: str) -> Column:
     """Decoded text; bytes of a character that was cut apart become U+FFFD."""
     @F.arrow_udf("string")

@@ -27,13 +27,12 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the bytes they decode to."""
-    ranks = bpe.default_ranks()
-    ids = documents(spark, root).select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select(
+    made = documents(spark, root).select("doc_id", bpe.round_trip(F.col("text"), bpe.default_ranks()).alias("made"))
+    return made.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.size("made.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("made.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("made.decoded", 256).alias("decoded_sha256"),
     )
 
 
