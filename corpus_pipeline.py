@@ -49,12 +49,11 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    ranks = bpe.default_ranks()
-    encoded = docs.withColumn("token_ids", bpe.encode(F.col("text"), ranks))
-    same = bpe.decode(F.col("token_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
+    encoded = docs.withColumn("_made", bpe.round_trip(F.col("text"), bpe.default_ranks()))
+    same = F.col("_made.decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select(
-        "doc_id", "lang", "source", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids",
-        same.alias("decodes"))
+        "doc_id", "lang", "source", F.size("_made.ids").cast("bigint").alias("n_tokens"),
+        F.col("_made.ids").alias("token_ids"), same.alias("decodes"))
 
 
 STAGES = [
