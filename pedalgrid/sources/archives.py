@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from pedalgrid.functions.text import normalize_header
 
-MEMBER_SCHEMA = "archive_path string, archive_name string, member_name string, member_bytes bigint"
+MEMBER_SCHEMA = "archive_path string, archive_name string, member_path string, member_name string, member_bytes bigint"
 RAW_SCHEMA = (
     "archive_name string, member_name string, header array<string>, "
     "line_no bigint, fields array<string>"
@@ -69,7 +69,7 @@ def _open(uri: str):
 
 def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = {"archive_path": [], "archive_name": [], "member_name": [], "member_bytes": []}
+        rows = {"archive_path": [], "archive_name": [], "member_path": [], "member_name": [], "member_bytes": []}
         for uri in batch.column("path").to_pylist():
             with _open(uri) as f, zipfile.ZipFile(f) as z:
                 for info in z.infolist():
@@ -77,17 +77,20 @@ def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                         continue
                     rows["archive_path"].append(uri)
                     rows["archive_name"].append(posixpath.basename(uri))
+                    rows["member_path"].append(info.filename)
                     rows["member_name"].append(posixpath.basename(info.filename))
                     rows["member_bytes"].append(info.file_size)
         yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([
             ("archive_path", pa.string()), ("archive_name", pa.string()),
-            ("member_name", pa.string()), ("member_bytes", pa.int64()),
+            ("member_path", pa.string()), ("member_name", pa.string()), ("member_bytes", pa.int64()),
         ]))
 
 
 def archive_members(spark: SparkSession, path: str) -> DataFrame:
     """One row per CSV member of every ``*.zip`` below ``path``.
 
+    ``member_path`` tells members apart that share a name in different folders.
+
     Only the file path column of the ``binaryFile`` source is used, so Spark
     never loads archive contents into rows.
     """
@@ -99,13 +102,6 @@ def archive_members(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(_list_members, MEMBER_SCHEMA)
 
 
-def _member_entry(z: zipfile.ZipFile, member: str) -> zipfile.ZipInfo:
-    for info in z.infolist():
-        if posixpath.basename(info.filename) == member:
-            return info
-    raise FileNotFoundError(member)
-
-
 def _split_header(line: bytes, encoding: str) -> tuple[str, list[str]]:
     text = line.decode(encoding, errors="replace").rstrip("\r\n")
     names = next(csv.reader([text]))
@@ -141,9 +137,9 @@ def _member_rows(encoding: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for uri, archive, member in zip(*(batch.column(c).to_pylist()
-                                              for c in ("archive_path", "archive_name", "member_name"))):
-                with _open(uri) as f, zipfile.ZipFile(f) as z, z.open(_member_entry(z, member)) as raw:
+            for uri, archive, entry, member in zip(*(batch.column(c).to_pylist()
+                                              for c in ("archive_path", "archive_name", "member_path", "member_name"))):
+                with _open(uri) as f, zipfile.ZipFile(f) as z, z.open(entry) as raw:
                     stream = io.BufferedReader(raw, buffer_size=1 << 20)
                     _, header = _split_header(stream.readline(), encoding)
                     names = [f"c{i}" for i in range(len(header))]
@@ -186,9 +182,9 @@ def _headers(encoding: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {"archive_name": [], "member_name": [], "raw_header": [], "header": []}
-            for uri, archive, member in zip(*(batch.column(c).to_pylist()
-                                              for c in ("archive_path", "archive_name", "member_name"))):
-                with _open(uri) as f, zipfile.ZipFile(f) as z, z.open(_member_entry(z, member)) as raw:
+            for uri, archive, entry, member in zip(*(batch.column(c).to_pylist()
+                                              for c in ("archive_path", "archive_name", "member_path", "member_name"))):
+                with _open(uri) as f, zipfile.ZipFile(f) as z, z.open(entry) as raw:
                     text, header = _split_header(raw.readline(), encoding)
                 rows["archive_name"].append(archive)
                 rows["member_name"].append(member)

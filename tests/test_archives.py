@@ -49,3 +49,9 @@ def test_members_rows_and_headers(spark, tmp_path):
     same = {r.member_name: r.same_as_first for r in trip_header_consistency(spark, str(tmp_path)).collect()}
     assert same == {"ridership-2021-01.csv": True, "ridership-2021-02.csv": False,
                     "ridership-2022-01.csv": False}
+
+
+def test_members_with_the_same_name_in_two_folders(spark, tmp_path):
+    write_zip(tmp_path / "trips.zip", {"a/trips.csv": b"Trip Id\n1\n", "b/trips.csv": b"Trip Id\n2\n"})
+    rows = archive_scan(spark, str(tmp_path)).collect()
+    assert sorted((r.member_name, r.trip_id) for r in rows) == [("trips.csv", 1), ("trips.csv", 2)]
