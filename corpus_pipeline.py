@@ -22,8 +22,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Documents in a language; texts without a letter go, and a missing ``lang`` is filled in."""
     model = language_id.fit_language_model(docs.filter(~held_out()))
     found = docs.withColumn("_found", model.predict(F.col("text")))
-    kept = found.filter(F.col("_found.lang") != language_id.UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*COLUMNS)
+    # Without a labelled text to learn from, every text with a letter may be in a language.
+    known = F.col("_found.lang") != language_id.UNKNOWN if model.languages else language_id.has_letter(F.col("text"))
+    return found.filter(known).withColumn("lang", F.coalesce("lang", "_found.lang")).select(*COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -127,6 +127,11 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(tried[int(np.argmin(loss))])
 
 
+def has_letter(text: Column) -> Column:
+    """False for NULL too."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -152,7 +157,7 @@ class LanguageModel:
             return pa.StructArray.from_arrays([named, pa.array(np.concatenate(score))], ["lang", "score"])
 
         unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-        return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predicted(text)).otherwise(unknown)
+        return F.when(has_letter(text), predicted(text)).otherwise(unknown)
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = 700) -> LanguageModel:
