@@ -15,16 +15,18 @@ from pedalgrid.llm.learning import held_out
 from pedalgrid.session import materialize
 from pedalgrid.sources.tables import table_path
 
-COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# row_id tells rows apart; a doc_id can be missing or occur more than once.
+COLUMNS = ["row_id", "doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; texts without a letter go, and a missing ``lang`` is filled in."""
+    """Documents in a language, numbered; texts without a letter go, and a missing ``lang`` is filled in."""
     model = language_id.fit_language_model(docs.filter(~held_out()))
     found = docs.withColumn("_found", model.predict(F.col("text")))
     # Without a labelled text to learn from, every text with a letter may be in a language.
     known = F.col("_found.lang") != language_id.UNKNOWN if model.languages else language_id.has_letter(F.col("text"))
-    return found.filter(known).withColumn("lang", F.coalesce("lang", "_found.lang")).select(*COLUMNS)
+    return found.filter(known).withColumns({
+        "lang": F.coalesce("lang", "_found.lang"), "row_id": F.monotonically_increasing_id()}).select(*COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +44,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, to the nearest whole copy."""
-    mixed = mixing.mix_sources(docs)[0].filter("taken > 0")
-    copies = mixed.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    wanted = docs.join(copies.filter("_copies > 0"), "doc_id")
+    mixed = mixing.mix_sources(docs.select(F.col("row_id").alias("doc_id"), "text", "source"))[0].filter("taken > 0")
+    copies = mixed.select(F.col("doc_id").alias("row_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+    wanted = docs.join(copies.filter("_copies > 0"), "row_id")
     return wanted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*COLUMNS)
 
 

@@ -5,6 +5,8 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
 
 RAW = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -15,3 +17,11 @@ def test_unlabelled_corpus_keeps_texts_with_letters(spark):
     docs = spark.createDataFrame([(i, t, None, "s", 1) for i, t in enumerate(texts)], RAW)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted(r["doc_id"] for r in kept) == [0, 1]
+
+
+def test_mix_gives_each_row_its_own_copies(spark):
+    ids = [None, None, 7, 7, 7, 8]
+    rows = [(i, d, f"text number {i}", "en", "s", 1) for i, d in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "row_id bigint, " + RAW)
+    mixed = corpus_pipeline.mix_by_weight(spark, docs, "").collect()
+    assert Counter(r["text"] for r in mixed) == {r[2]: 1 for r in rows}
