@@ -1,16 +1,18 @@
-"""Remove lines that occur before, exactly or up to a few edits.
-
-Two lines within ``edits`` edits agree in at least one of ``edits + 1``
-segments, up to a small shift. Every line of at least ``MIN_NEAR`` bytes is
-filed under its segments, and looked up under the substrings that can meet a
-segment of a line of the same length or up to ``edits`` shorter. Lines that
-meet form clusters of candidates, and a banded bit-parallel edit distance
-decides within them. Shorter lines count as repeated only when equal.
-
-Of the lines that are linked, the first stays: the smallest document id, then
-the first position. Edits are counted in UTF-8 bytes. Blank lines always stay
-and match nothing, and so does a document without an identifier. A NULL text
-has no lines and stays NULL. Rows that repeat an identifier are one document.
+"""Remove lines that occur before, exactly or nearly.
+
+Two lines of at least ``MIN_NEAR`` bytes are nearly equal when up to ``edits``
+edited bytes turn one into the other. Shorter lines count as repeated only when
+equal.
+
+Lines within ``edits`` edits agree in at least one of ``edits + 1`` segments,
+up to a small shift. Lines that share a segment form clusters of
+candidates, in which the lines themselves are compared.
+
+Lines are taken in order, by document id and position. A line goes when it is
+equal or nearly equal to an earlier one that stays. Edits are counted in UTF-8
+bytes. Blank lines always stay and match nothing, and so does a document
+without an identifier. A NULL text has no lines and stays NULL. Rows that
+repeat an identifier are one document.
 """
 
 from __future__ import annotations
@@ -22,13 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalgrid.llm.components import connected_components, pair_blocks, place_in_clusters
+from pedalgrid.llm.components import connected_components
+from pedalgrid.llm.running import running_totals
 from pedalgrid.llm.text_arrays import U64, Prefixes, mix, runs, utf8
 from pedalgrid.session import broadcast_if_small, materialize
 
 EDITS = 2
 MIN_NEAR = 40
 BLOCK_BYTES = 1 << 22
+ROWS_PER_CHUNK = 50_000
 _WORD = (1 << 64) - 1
 
 
@@ -63,9 +67,6 @@ class Lines:
                 part = self.hashes.of((start + begin + shift)[fits], (start + stop + shift)[fits])
                 yield at[fits], mix(part + mix(length[fits].view(U64) * U64(edits + 1) + U64(i))).view(np.int64)
 
-    def filed(self, at: np.ndarray, edits: int) -> Iterator[tuple]:
-        return self.segment_keys(at, edits, 0, lambda i: range(1))
-
     def probes(self, at: np.ndarray, edits: int) -> Iterator[tuple]:
         """Of all shifts, those that neither the edits before nor after the segment rule out."""
         for shorter in range(edits + 1):
@@ -132,42 +133,89 @@ def _occurrences(lines: Lines, part: pa.RecordBatch) -> Iterator[list]:
 
 
 def _near(lines: Lines) -> np.ndarray:
-    return np.flatnonzero(lines.filled & (lines.end - lines.start >= MIN_NEAR))
+    """One of each of the lines that are long enough to be compared."""
+    at = np.flatnonzero(lines.filled & (lines.end - lines.start >= MIN_NEAR))
+    return at[np.sort(np.unique(lines.id[at], return_index=True)[1])]
+
 
+def _compared(edits: int, turn: int):
+    """(line, root): the lines of a group that go, and the earlier line that stays for each.
 
-def _compared(edits: int):
-    """Links within the clusters of a group, at most one per line."""
+    Lines of the block whose ``turn`` it is are settled; those of later blocks
+    are only compared with the ones of them that stay.
+    """
     def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        ids, side, cluster = (group[c].to_numpy() for c in ("node", "side", "cluster"))
+        group = group.combine_chunks().sort_by([(c, "ascending") for c in ("block", "doc_id", "line_no")])
+        ids, cluster, block, at = (group[c].to_numpy() for c in ("node", "cluster", "block", "at"))
         texts = group["line"].to_pylist()
         lines = Lines(pa.array([t.decode("utf-8", "replace") for t in texts]))
-        label = list(range(len(ids)))
-
-        def top(i: int) -> int:
-            while label[i] != i:
-                label[i] = i = label[label[i]]
-            return i
-
-        everything = np.arange(len(ids))
-        crossing = set(cluster[side == 1].tolist())
-        filed: dict[tuple[int, int], list[int]] = {}
-        for at, keys in lines.filed(everything, edits):
-            for i, key in zip(at.tolist(), keys.tolist()):
-                filed.setdefault((cluster[i], key), []).append(i)
-        for at, keys in lines.probes(everything, edits):
-            for i, key in zip(at.tolist(), keys.tolist()):
-                for j in filed.get((cluster[i], key), ()):
-                    if side[i] == side[j] and cluster[i] in crossing or top(i) == top(j):
-                        continue
-                    if within_edits(texts[i], texts[j], edits):
-                        label[top(i)] = top(j)
-        links = [(int(ids[i]), int(ids[top(i)])) for i in range(len(ids)) if top(i) != i]
-        a, b = zip(*links) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        owner, keys = map(np.concatenate, zip(*lines.probes(np.arange(len(ids)), edits)))
+        keys = mix(keys.view(U64) + mix(cluster[owner].view(U64)))
+        _, number, count = np.unique(keys, return_inverse=True, return_counts=True)
+        order = np.flatnonzero(count[number] > 1)
+        order = order[np.argsort(owner[order], kind="stable")]
+        cuts = np.searchsorted(owner[order], np.arange(len(ids) + 1)).tolist()
+        number = number[order].tolist()
+        staying: dict[int, list[int]] = {}
+
+        def earlier(i: int, own: set[int]) -> int | None:
+            seen = set()
+            for key in own:
+                for j in staying.get(key, ()):
+                    if j not in seen:
+                        seen.add(j)
+                        if within_edits(texts[i], texts[j], edits):
+                            return j
+            return None
+
+        gone = []
+        for i in range(len(ids)):
+            own = set(number[cuts[i]:cuts[i + 1]])
+            j = earlier(i, own)
+            if j is not None:
+                if block[i] == at[i]:
+                    gone.append((int(ids[i]), int(ids[j])))
+            elif block[i] == turn:
+                for key in own:
+                    staying.setdefault(key, []).append(i)
+        a, b = zip(*gone) if gone else ((), ())
+        return pa.table({"line": pa.array(a, pa.int64()), "root": pa.array(b, pa.int64())})
     return compare
 
 
+def _placed(clusters: DataFrame, first: DataFrame) -> DataFrame:
+    """(node, cluster, block, blocks, doc_id, line_no) of every line of ``clusters`` (node, root).
+
+    The lines of a cluster are cut in order into blocks of about ``BLOCK_BYTES``.
+    """
+    hubs = clusters.select(F.col("root").alias("node"), "root").distinct()
+    members = materialize(clusters.unionByName(hubs).join(first, "node"), "members")
+    chunks = members.count() // ROWS_PER_CHUNK + 1
+    cuts = members.approxQuantile("doc_id", [i / chunks for i in range(1, chunks)], 0.1 / chunks) if chunks > 1 else []
+    chunk = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda c: c <= F.col("doc_id"))) if cuts else F.lit(0)
+    block = F.floor((F.col("size_upto") - F.col("size")) / BLOCK_BYTES).cast("int")
+    ordered = materialize(running_totals(members, ["root"], chunk, ["doc_id", "line_no"], ["size"]).select(
+        "node", F.col("root").alias("cluster"), block.alias("block"), "doc_id", "line_no"), "ordered")
+    return ordered.join(ordered.groupBy("cluster").agg((F.max("block") + 1).alias("blocks")), "cluster")
+
+
+def _settled(candidates: DataFrame, edits: int) -> DataFrame:
+    """(line, root) of every candidate that goes; the blocks of a cluster take turns."""
+    turns, size = candidates.agg(F.coalesce(F.max("blocks"), F.lit(0)), F.coalesce(F.sum(F.length("line")), F.lit(0))).first()
+    gone = candidates.select(F.col("node").alias("line"), F.col("node").alias("root")).limit(0)
+    shared = F.struct(F.pmod(F.xxhash64("cluster"), F.lit(size // BLOCK_BYTES + 1)).alias("of"), F.lit(-1).alias("at"))
+    for turn in range(turns):
+        left = candidates.filter((F.col("blocks") > turn) & (F.col("block") >= turn))
+        if turn:
+            left = left.join(gone.select(F.col("line").alias("node")), "node", "left_anti")
+        met = F.when(F.col("block") == turn, F.sequence(F.lit(turn), F.col("blocks") - 1)).otherwise(F.array("block"))
+        task = F.when(F.col("blocks") == 1, shared).otherwise(F.struct(F.col("cluster").alias("of"), "at"))
+        found = left.withColumn("at", F.explode(met)).withColumn("task", task).groupBy("task").applyInArrow(
+            _compared(edits, turn), "line bigint, root bigint")
+        gone = gone.unionByName(materialize(found, "gone")) if turn else materialize(found, "gone")
+    return gone
+
+
 def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """(doc_id, line_no, first_doc_id, first_line_no) of every line that occurs before."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -175,14 +223,13 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         _mapped(["line", "doc_id", "line_no", "size"], _occurrences), "line bigint, doc_id bigint, line_no int, size bigint"),
         "lines")
 
-    def keyed(keys: Callable) -> DataFrame:
-        rows = lambda lines, _: ([lines.id[at], k] for at, k in keys(lines, _near(lines), edits))
-        return texts.select("text").mapInArrow(_mapped(["line", "key"], rows), "line bigint, key bigint")
-
-    hubs = keyed(Lines.filed).groupBy("key").agg(F.min("line").alias("hub"))
-    met = keyed(Lines.probes).join(hubs, "key").filter(F.col("line") != F.col("hub")).select("line", "hub")
-    sizes = found.filter(F.col("size") >= MIN_NEAR).select(F.col("line").alias("node"), "size").distinct()
-    placed = place_in_clusters(connected_components(met), sizes, BLOCK_BYTES)
+    rows = lambda lines, _: ([lines.id[at], k] for at, k in lines.probes(_near(lines), edits))
+    keyed = texts.select("text").mapInArrow(_mapped(["line", "key"], rows), "line bigint, key bigint")
+    hubs = keyed.groupBy("key").agg(F.min("line").alias("hub"), F.max("line").alias("_last")).filter("hub < _last").drop("_last")
+    met = keyed.join(hubs, "key").filter(F.col("line") != F.col("hub")).select("line", "hub")
+    first = found.filter(F.col("size") >= MIN_NEAR).groupBy(F.col("line").alias("node")).agg(
+        F.min(F.struct("doc_id", "line_no")).alias("_first"), F.max("size").alias("size")).select("node", "size", "_first.*")
+    placed = materialize(_placed(connected_components(met), first), "placed")
 
     def spelled(lines: Lines, _) -> Iterator[list]:
         at = _near(lines)
@@ -190,11 +237,10 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         yield [lines.id[at], pa.array([raw[a:b] for a, b in zip(lines.start[at], lines.end[at])], pa.binary())]
 
     spelling = texts.select("text").mapInArrow(_mapped(["node", "line"], spelled), "node bigint, line binary")
-    candidates = spelling.join(broadcast_if_small(placed), "node").dropDuplicates(["node"])
-    links = pair_blocks(candidates, placed.count()).groupBy("pair").applyInArrow(_compared(edits), "a bigint, b bigint")
+    candidates = materialize(spelling.join(broadcast_if_small(placed), "node").dropDuplicates(["node"]), "candidates")
 
-    near = connected_components(links).withColumnRenamed("node", "line")
-    classed = found.join(near, "line", "left").select("doc_id", "line_no", F.coalesce("root", "line").alias("line"))
+    classed = found.join(_settled(candidates, edits), "line", "left").select(
+        "doc_id", "line_no", F.coalesce("root", "line").alias("line"))
     first = classed.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
     return classed.join(first.filter("n > 1"), "line").filter(F.struct("doc_id", "line_no") != F.col("first")).select(
         "doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"))
