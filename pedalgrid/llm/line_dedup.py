@@ -1,11 +1,14 @@
 """Remove lines that occur before, exactly or nearly.
 
 Two lines of at least ``MIN_NEAR`` bytes are nearly equal when up to ``edits``
-edited bytes turn one into the other. Shorter lines count as repeated only when
-equal.
+edited bytes turn one into the other, or when they have as many words and at
+most a tenth of these are replaced. Shorter lines count as repeated only when
+equal. Characters of three or more bytes count as words, as many of their
+scripts set no spaces.
 
 Lines within ``edits`` edits agree in at least one of ``edits + 1`` segments,
-up to a small shift. Lines that share a segment form clusters of
+up to a small shift, and lines with ``n`` replaced words agree in at least one
+of ``n + 1`` segments of words. Lines that share a segment form clusters of
 candidates, in which the lines themselves are compared.
 
 Lines are taken in order, by document id and position. A line goes when it is
@@ -30,6 +33,8 @@ from pedalgrid.llm.text_arrays import U64, Prefixes, mix, runs, utf8
 from pedalgrid.session import broadcast_if_small, materialize
 
 EDITS = 2
+# One word in so many may be replaced.
+WORDS_PER_EDIT = 10
 MIN_NEAR = 40
 BLOCK_BYTES = 1 << 22
 ROWS_PER_CHUNK = 50_000
@@ -56,6 +61,41 @@ class Lines:
         black = np.concatenate([[0], np.cumsum((self.raw > 32))])
         self.filled = black[self.end] > black[self.start]
 
+    def find_words(self) -> None:
+        """Hash the words, and set each line's first word and number of words."""
+        inside, wide = self.raw > 32, self.raw >= 0xE0
+        opens = np.ones(len(self.raw) + 1, dtype=bool)
+        opens[1:-1] = ~inside[:-1] | wide[1:]
+        opens[self.start] = True
+        start = np.flatnonzero(inside & opens[:-1])
+        end = np.flatnonzero(inside & (opens[1:] | ~np.append(inside[1:], False))) + 1
+        self.word = self.hashes.of(start, end)
+        self.first_word = np.searchsorted(start, self.start)
+        self.words = np.searchsorted(start, self.end) - self.first_word
+
+    def keys(self, at: np.ndarray, edits: int) -> Iterator[tuple]:
+        """(lines, keys) of the lines ``at``; lines that are nearly equal share a key."""
+        yield from self.probes(at, edits)
+        yield self.word_segments(at)
+
+    def word_segments(self, at: np.ndarray) -> tuple:
+        """One segment more than words may be replaced, so one of them is left as it was."""
+        self.find_words()
+        at = at[self.words[at] >= WORDS_PER_EDIT]
+        place = np.arange(len(self.word)) - np.repeat(self.first_word, self.words)
+        sums = np.concatenate([np.zeros(1, dtype=U64), np.cumsum(mix(self.word + mix(place.view(U64))))])
+        count = self.words[at] // WORDS_PER_EDIT + 1
+        line, count = np.repeat(at, count), np.repeat(count, count)
+        i = np.arange(len(line)) - np.searchsorted(line, line) if len(line) else line
+        first, words = self.first_word[line], self.words[line]
+        part = sums[first + (i + 1) * words // count] - sums[first + i * words // count]
+        return line, mix(part + mix((words << 32 | i).view(U64))).view(np.int64)
+
+    def words_replaced(self, i: int, j: int) -> bool:
+        """Whether a few replaced words turn one line into the other."""
+        n, a, b = self.words[i], self.first_word[i], self.first_word[j]
+        return n == self.words[j] and np.count_nonzero(self.word[a:a + n] != self.word[b:b + n]) <= n // WORDS_PER_EDIT
+
     def segment_keys(self, at: np.ndarray, edits: int, shorter: int, shifts: Callable[[int], range]) -> Iterator[tuple]:
         """(lines, keys) of the segments of lines ``shorter`` bytes shorter, shifted."""
         start, size = self.start[at], self.end[at] - self.start[at]
@@ -149,7 +189,7 @@ def _compared(edits: int, turn: int):
         ids, cluster, block, at = (group[c].to_numpy() for c in ("node", "cluster", "block", "at"))
         texts = group["line"].to_pylist()
         lines = Lines(pa.array([t.decode("utf-8", "replace") for t in texts]))
-        owner, keys = map(np.concatenate, zip(*lines.probes(np.arange(len(ids)), edits)))
+        owner, keys = map(np.concatenate, zip(*lines.keys(np.arange(len(ids)), edits)))
         keys = mix(keys.view(U64) + mix(cluster[owner].view(U64)))
         _, number, count = np.unique(keys, return_inverse=True, return_counts=True)
         order = np.flatnonzero(count[number] > 1)
@@ -164,7 +204,7 @@ def _compared(edits: int, turn: int):
                 for j in staying.get(key, ()):
                     if j not in seen:
                         seen.add(j)
-                        if within_edits(texts[i], texts[j], edits):
+                        if lines.words_replaced(i, j) or within_edits(texts[i], texts[j], edits):
                             return j
             return None
 
@@ -223,7 +263,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         _mapped(["line", "doc_id", "line_no", "size"], _occurrences), "line bigint, doc_id bigint, line_no int, size bigint"),
         "lines")
 
-    rows = lambda lines, _: ([lines.id[at], k] for at, k in lines.probes(_near(lines), edits))
+    rows = lambda lines, _: ([lines.id[at], k] for at, k in lines.keys(_near(lines), edits))
     keyed = texts.select("text").mapInArrow(_mapped(["line", "key"], rows), "line bigint, key bigint")
     hubs = keyed.groupBy("key").agg(F.min("line").alias("hub"), F.max("line").alias("_last")).filter("hub < _last").drop("_last")
     met = keyed.join(hubs, "key").filter(F.col("line") != F.col("hub")).select("line", "hub")
