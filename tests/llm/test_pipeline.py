@@ -25,3 +25,11 @@ def test_mix_gives_each_row_its_own_copies(spark):
     docs = spark.createDataFrame(rows, "row_id bigint, " + RAW)
     mixed = corpus_pipeline.mix_by_weight(spark, docs, "").collect()
     assert Counter(r["text"] for r in mixed) == {r[2]: 1 for r in rows}
+
+
+def test_near_duplicates_are_told_apart_by_row(spark):
+    one, other = "the same text in several rows of a table", "quite another text under an identifier used before"
+    rows = [(0, None, one, "en", "s", 1), (1, 9, one, "en", "s", 1), (2, 5, one, "en", "s", 1),
+            (3, 5, one, "en", "s", 1), (4, 9, other, "en", "s", 1)]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "row_id bigint, " + RAW), "")
+    assert sorted(r["row_id"] for r in kept.collect()) == [2, 4]
