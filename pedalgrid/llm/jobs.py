@@ -9,15 +9,19 @@ from pedalgrid.llm import (
     bpe,
     exact_dedup,
     language_id,
+    lexical_search,
     line_dedup,
     mixing,
     neighbours,
     ngram_join,
+    quality,
     secret_scan,
+    spelling,
     token_counts,
     toxicity,
 )
 from pedalgrid.llm.learning import held_out
+from pedalgrid.session import materialize
 from pedalgrid.sources.tables import table_path
 
 
@@ -44,7 +48,8 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def context_limits(spark: SparkSession, root: str) -> DataFrame:
     """Token totals and truncated totals for every context limit."""
     counted = bpe.count_tokens(F.col("text"), bpe.default_ranks())
-    return token_counts.context_limits(token_counts.length_histogram(counted, documents(spark, root)))
+    histogram = token_counts.length_histogram(counted, documents(spark, root))
+    return token_counts.context_limits(materialize(histogram, "lengths"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -98,3 +103,23 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the lines that occur before, exactly or nearly."""
     return line_dedup.drop_repeated_lines(documents(spark, root).select("doc_id", "text")).select(
         "doc_id", "n_lines", "n_dropped", "text")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of each document, learned from labels that aren't held out."""
+    docs, apart = documents(spark, root), held_out(folds=5, fold=0)
+    labels = spark.read.parquet(table_path(root, "labels")).filter(~apart)
+    score = quality.fit_quality(docs, labels).score(F.col("text"))
+    return docs.select("doc_id", apart.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every common word with the commoner word it is a variant of."""
+    words = spelling.count_words(documents(spark, root))
+    return spelling.with_roots(spelling.near_words(words)).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return lexical_search.search(documents(spark, root), spark.read.parquet(table_path(root, "benchmark")))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 _BITS = 1 << 30
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """True for the third of the documents that no model learns from."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+def held_out(doc_id: str = "doc_id", folds: int = 3, fold: int = 1) -> Column:
+    """True for the documents of one of ``folds`` equal parts, from which no model learns."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
 def labelled_sample(rows: DataFrame, label: str, per_class: int, key: str = "doc_id", seed: int = 29) -> DataFrame:
