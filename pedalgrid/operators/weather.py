@@ -1,53 +1,75 @@
 """Weather: nearest observation site, date clipping, temperature trend fit.
 
-The trend fit is ``trips = a * exp(-b * tavg)`` by least squares on the
-original scale (Levenberg-Marquardt, Marquardt 1963). The data stays in
-Spark: each iteration is one grouped aggregation of the normal-equation sums
-(JᵀJ, Jᵀr) and the squared error per group; only those few numbers per
-group reach the driver, which solves the 2x2 damped step.
+The trend fit is ``trips = a * exp(-b * tavg)`` by least squares on the original
+scale. For a given ``b`` the best ``a`` follows from two sums, so the error is a
+function of ``b`` alone. One aggregation finds it for a whole grid of ``b``; the
+lowest places are then narrowed, again by one aggregation each time. The data
+stays in Spark whatever its size; only these sums reach the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalgrid.functions.geo import MEAN_EARTH_RADIUS_KM, haversine_km
 from pedalgrid.session import materialize
 
-# Weather sites are searched per point from a list held in the plan; the
-# list must stay below this size (beyond it, nearest_site refuses).
-MAX_SITES = 50_000
+# Cells of the site search are cubes around the sphere of radius 1; each level halves their edge.
+SITE_LEVELS = 16
+SITES_PER_CELL = 64
+
+
+def _cell(lat: str, lon: str, edge: float, by: tuple[Column, Column, Column] | None = None) -> Column:
+    """The cube that holds a position, or its neighbour ``by`` so many cubes."""
+    phi, lam = F.radians(lat), F.radians(lon)
+    place = (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))
+    by = by or (F.lit(0),) * 3
+    return F.struct(*[(F.floor(p / edge) + step).alias(axis) for axis, p, step in zip("xyz", place, by)])
+
+
+def _first_level(sites: DataFrame) -> int:
+    """The coarsest level at which no cell holds over ``SITES_PER_CELL`` sites, or the finest one."""
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), _cell("latitude", "longitude", 2.0 ** -level).alias("cell"))
+        for level in range(SITE_LEVELS)])).alias("at")
+    fullest = sites.select(cells).groupBy("at").count().groupBy("at.level").agg(F.max("count").alias("most")).collect()
+    return min((r["level"] for r in fullest if r["most"] <= SITES_PER_CELL), default=SITE_LEVELS - 1)
 
 
 def nearest_site(points: DataFrame, sites: DataFrame, radius_km: float = MEAN_EARTH_RADIUS_KM) -> DataFrame:
     """For each (point_id, lat, lon), the site with the smallest haversine distance.
 
-    Ties go to the smaller ``site_id``. The site list, counted and bounded,
-    is embedded in the plan like a broadcast, so each point is resolved
-    in place without a join.
+    Ties go to the smaller ``site_id``. A point meets the sites of its own cell
+    and the cells around it. It is settled when its nearest one is no further
+    than a cell's edge, since no site outside can be nearer; the others try
+    again with cells twice as large. A point without a position, or any point
+    without sites, gets NULL. Rows that repeat a point stay.
     """
-    rows = sites.select("site_id", "latitude", "longitude").filter(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    ).limit(MAX_SITES + 1).collect()
-    if len(rows) > MAX_SITES:
-        raise ValueError(f"more than {MAX_SITES} weather sites")
-    if not rows:
-        return points.select("point_id", F.lit(None).cast("string").alias("site_id"),
-                             F.lit(None).cast("double").alias("distance_km"))
-    candidates = F.array(*[
-        F.struct(
-            haversine_km(F.col("lat"), F.col("lon"), F.lit(r["latitude"]), F.lit(r["longitude"]), radius_km)
-            .alias("distance_km"),
-            F.lit(r["site_id"]).alias("site_id"),
-        )
-        for r in rows
-    ])
-    best = F.array_min(candidates)
-    return points.select("point_id", best["site_id"].alias("site_id"), best["distance_km"].alias("distance_km"))
+    sites = sites.select("site_id", "latitude", "longitude").filter("latitude IS NOT NULL AND longitude IS NOT NULL")
+    places = points.select("lat", "lon").filter("lat IS NOT NULL AND lon IS NOT NULL").distinct()
+    open_places, settled = materialize(places, "places"), None
+    level = _first_level(sites)
+    steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    while not open_places.isEmpty():
+        edge = 2.0 ** -level
+        near = open_places.withColumn("_x", F.explode(steps)).withColumn("_y", F.explode(steps)).withColumn(
+            "_z", F.explode(steps)).withColumn("_cell", _cell("lat", "lon", edge, (F.col("_x"), F.col("_y"), F.col("_z"))))
+        distance = haversine_km("lat", "lon", "latitude", "longitude", radius_km)
+        met = near.join(sites.withColumn("_cell", _cell("latitude", "longitude", edge)), "_cell").groupBy("lat", "lon").agg(
+            F.min(F.struct(distance.alias("distance_km"), "site_id")).alias("best"))
+        # With an edge of 2, the cells around any point hold the whole sphere.
+        reach = 2 * radius_km * math.asin(edge / 2) * (1 - 1e-9) if level >= 0 else math.inf
+        found = materialize(met.filter(F.col("best.distance_km") <= reach), "nearest")
+        settled = settled.unionByName(found) if settled else found
+        if level < 0:
+            break
+        open_places, level = materialize(open_places.join(found, ["lat", "lon"], "left_anti"), "places"), level - 1
+    if settled is None:
+        settled = places.withColumn("best", F.lit(None).cast("struct<distance_km: double, site_id: string>"))
+    return points.join(settled, ["lat", "lon"], "left").select("point_id", "best.site_id", "best.distance_km")
 
 
 def clip_dates(weather: DataFrame, site_id: str, first, last) -> DataFrame:
@@ -57,204 +79,98 @@ def clip_dates(weather: DataFrame, site_id: str, first, last) -> DataFrame:
     ).select("obs_date", "tavg", "tmin", "tmax", "prcp")
 
 
-# Damping factors tried side by side in each iteration, relative to the
-# group's current damping.
-DAMPING_LADDER = (0.01, 0.1, 1.0, 10.0, 100.0, 1e4)
+# Candidates for ``b`` on either side of 0 in the first pass, and between two of them in each later one.
+GRID = 200
+FINER = 32
+# The lowest places of the first grid that are narrowed.
+PLACES = 3
+# ``exp`` of a larger number is out of range.
+LARGEST_EXPONENT = 700.0
 
 
-def _sums_at(data: DataFrame, group: str, candidates: dict) -> dict:
-    """Per group and candidate (a, b): JᵀJ, Jᵀr and squared error, in one pass.
+def _errors(points: DataFrame, candidates: list[tuple]) -> dict[tuple, tuple]:
+    """(group, b) -> (a at the reference x, squared error without the sum of y squared, its slope).
 
-    ``candidates`` maps group -> list of (a, b); the lists are embedded as a
-    map literal, so each row evaluates all its group's candidates at once.
+    ``points`` has one row per group and distinct x, with the number of rows
+    and the sum of their y. The reference x is the end where the curve is
+    largest, so no power overflows.
     """
-    width = max(len(v) for v in candidates.values())
-    keys, vals = [], []
-    for g, cands in candidates.items():
-        padded = list(cands) + [cands[-1]] * (width - len(cands))
-        keys.append(F.lit(g))
-        vals.append(F.array(*[F.struct(F.lit(float(a)).alias("a"), F.lit(float(b)).alias("b"))
-                              for a, b in padded]))
-    table = F.map_from_arrays(F.array(*keys), F.array(*vals))
-    cands = F.element_at(table, F.col(group))
-    aggs = []
-    for k in range(width):
-        a, b = cands[k]["a"], cands[k]["b"]
-        e = F.exp(-b * F.col("x"))
-        ja, jb, r = e, -a * F.col("x") * e, F.col("y") - a * e
-        aggs += [F.sum(ja * ja).alias(f"aa{k}"), F.sum(ja * jb).alias(f"ab{k}"),
-                 F.sum(jb * jb).alias(f"bb{k}"), F.sum(ja * r).alias(f"ra{k}"),
-                 F.sum(jb * r).alias(f"rb{k}"), F.sum(r * r).alias(f"sse{k}")]
-    rows = data.filter(F.col(group).isin(*candidates.keys())).groupBy(group).agg(*aggs).collect()
+    tried = points.sparkSession.createDataFrame(candidates, "g string, b double, ref double")
+    e = F.exp(-F.col("b") * (F.col("x") - F.col("ref")))
+    shift = F.col("x") - F.col("ref")
+    sums = points.join(F.broadcast(tried), "g").groupBy("g", "b").agg(
+        F.sum(F.col("y") * e).alias("ye"), F.sum(F.col("n") * e * e).alias("ee"),
+        F.sum(F.col("y") * e * shift).alias("yex"), F.sum(F.col("n") * e * e * shift).alias("eex"))
     out = {}
-    for row in rows:
-        d = row.asDict()
-        n = len(candidates[d[group]])
-        out[d[group]] = [
-            {m: d[f"{m}{k}"] for m in ("aa", "ab", "bb", "ra", "rb", "sse")} for k in range(n)
-        ]
-    return out
-
-
-def _damped_step(sums: dict, p: tuple, lam: float):
-    aa, ab, bb = sums["aa"] * (1 + lam), sums["ab"], sums["bb"] * (1 + lam)
-    det = aa * bb - ab * ab
-    if det == 0 or not math.isfinite(det):
-        return None
-    da = (bb * sums["ra"] - ab * sums["rb"]) / det
-    db = (aa * sums["rb"] - ab * sums["ra"]) / det
-    return (p[0] + da, p[1] + db)
-
-
-# Groups up to this many points are fitted inside one task each; larger
-# groups iterate with one Spark aggregation over all their rows per step.
-FIT_IN_TASK_MAX_ROWS = 1_000_000
-
-
-def _fit_loop(state: dict, evaluate, max_iter: int, tol: float) -> None:
-    """Damped Gauss-Newton steps for every group in ``state``, in place.
-
-    ``evaluate`` maps {group: [(a, b), ...]} to {group: [sums, ...]}.
-    """
-    if state:
-        first = evaluate({g: [st["p"]] for g, st in state.items()})
-        for g, st in state.items():
-            st["sums"] = first[g][0]
-    for _ in range(max_iter):
-        proposals = {}
-        for g, st in state.items():
-            if st.get("done"):
-                continue
-            steps = [(lam, _damped_step(st["sums"], st["p"], st["lam"] * lam)) for lam in DAMPING_LADDER]
-            steps = [(lam, q) for lam, q in steps if q is not None and all(map(math.isfinite, q))]
-            if not steps:
-                st["done"] = True
-                continue
-            proposals[g] = steps
-        if not proposals:
-            break
-        trial = evaluate({g: [q for _, q in steps] for g, steps in proposals.items()})
-        for g, steps in proposals.items():
-            st, old = state[g], state[g]["sums"]["sse"]
-            scored = [(t["sse"], i) for i, t in enumerate(trial[g]) if math.isfinite(t["sse"])]
-            best = min(scored) if scored else None
-            if best is None or best[0] > old:
-                st["done"] = True
-                st["converged"] = True
-                continue
-            sse, i = best
-            st["p"], st["sums"] = steps[i][1], trial[g][i]
-            st["lam"] = max(st["lam"] * steps[i][0] / 10, 1e-12)
-            if (old - sse) <= tol * max(old, 1e-300):
-                st["done"] = True
-                st["converged"] = True
-
-
-def _start(n: int, nx: int, slope, icpt, ybar):
-    """Initial state of one group, or None when it has fewer than two distinct x."""
-    if nx < 2:
-        return None
-    if slope is not None and icpt is not None:
-        return {"n": n, "p": (math.exp(icpt), -slope), "lam": 1e-3}
-    return {"n": n, "p": (ybar or 1.0, 0.0), "lam": 1e-3}
-
-
-def _result(st: dict) -> tuple:
-    a, b = st["p"]
-    return st["n"], float(a), float(b), float(st["sums"]["sse"]), bool(st.get("converged"))
-
-
-def _np_sums(x, y, cands) -> list:
-    import numpy as np
-
-    out = []
-    with np.errstate(all="ignore"):
-        for a, b in cands:
-            e = np.exp(-b * x)
-            ja, jb, r = e, -a * x * e, y - a * e
-            out.append({"aa": float(ja @ ja), "ab": float(ja @ jb), "bb": float(jb @ jb),
-                        "ra": float(ja @ r), "rb": float(jb @ r), "sse": float(r @ r)})
+    for r in sums.collect():
+        a = r["ye"] / r["ee"]
+        out[r["g"], r["b"]] = a, -a * r["ye"], 2 * a * (r["yex"] - a * r["eex"])
     return out
 
 
-def _fit_in_task(group: str, max_iter: int, tol: float):
-    import numpy as np
-    import pandas as pd
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        g = pdf[group].iloc[0]
-        x, y = pdf["x"].to_numpy(float), pdf["y"].to_numpy(float)
-        pos = y > 0
-        slope = icpt = None
-        if pos.any():
-            lx, ly = x[pos], np.log(y[pos])
-            var = float(np.mean((lx - lx.mean()) ** 2))
-            if var > 0:
-                slope = float(np.mean((lx - lx.mean()) * (ly - ly.mean()))) / var
-                icpt = float(ly.mean()) - slope * float(lx.mean())
-        st = _start(len(x), len(np.unique(x)), slope, icpt, float(y.mean()))
-        if st is None:
-            row = (len(x), None, None, None, False)
-        else:
-            state = {"g": st}
-            _fit_loop(state, lambda c: {"g": _np_sums(x, y, c["g"])}, max_iter, tol)
-            row = _result(state["g"])
-        return pd.DataFrame([(g, *row)], columns=[group, "n", "a", "b", "sse", "converged"])
-    return fit
+def exp_trend_fit(data: DataFrame, group: str, x: str, y: str, tol: float = 1e-13) -> DataFrame:
+    """Per group, the ``a`` and ``b`` of ``y = a * exp(-b * x)`` with the least squared error of all.
 
-
-def exp_trend_fit(
-    data: DataFrame, group: str, x: str, y: str, max_iter: int = 100, tol: float = 1e-10,
-) -> DataFrame:
-    """Per group, least-squares ``a``, ``b`` of ``y = a * exp(-b * x)``.
-
-    Rows with NULL ``x`` or ``y`` are dropped. The fit starts from the
-    log-linear regression; every iteration tries a ladder of damping factors
-    and keeps the best improving step. A group stops when the relative
-    improvement of the squared error falls below ``tol`` (``converged``) or
-    no damping improves it. Groups with fewer than two distinct ``x`` give
-    NULL ``a``, ``b`` and ``sse``.
-
-    A count per group decides where the steps run: groups no larger than
-    ``FIT_IN_TASK_MAX_ROWS`` are fitted inside one task each
-    (``applyInPandas``, NumPy sums); otherwise every step is one Spark
-    aggregation over the group's rows, evaluating the whole damping ladder
-    at once.
+    Rows with NULL ``x`` or ``y`` are dropped. ``b`` is sought wherever the
+    curve stays within the range of doubles at every x. ``converged`` says that
+    it is known to a relative ``tol``, or to be at the end of that range.
+    Groups with fewer than two distinct ``x`` give NULL ``a``, ``b`` and ``sse``.
+    A NULL group is a group.
     """
     spark = data.sparkSession
-    schema = f"{group} string, n bigint, a double, b double, sse double, converged boolean"
+    # JSON tells a NULL group from an empty one, and sums over equal x serve every candidate.
     rows = materialize(data.select(
-        F.col(group).cast("string").alias(group),
+        F.to_json(F.struct(F.col(group).cast("string").alias("g"))).alias("g"),
         F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"),
-    ).filter(F.col("x").isNotNull() & F.col("y").isNotNull()), "trend_points")
-    largest = rows.groupBy(group).count().agg(F.max("count")).first()[0]
-    if largest is None:
-        return spark.createDataFrame([], schema)
-    if largest <= FIT_IN_TASK_MAX_ROWS:
-        return rows.groupBy(group).applyInPandas(_fit_in_task(group, max_iter, tol), schema)
-
-    pos = F.col("y") > 0
-    seeds = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("x").alias("nx"),
-        F.regr_slope(F.when(pos, F.log("y")), F.when(pos, F.col("x"))).alias("slope"),
-        F.regr_intercept(F.when(pos, F.log("y")), F.when(pos, F.col("x"))).alias("icpt"),
-        F.avg("y").alias("ybar"),
-    ).collect()
-    results, state = {}, {}
-    for s in seeds:
-        st = _start(s["n"], s["nx"], s["slope"], s["icpt"], s["ybar"])
-        if st is None:
-            results[s[group]] = (s["n"], None, None, None, False)
-        else:
-            state[s[group]] = st
-    _fit_loop(state, lambda c: _sums_at(rows, group, c), max_iter, tol)
-    for g, st in state.items():
-        results[g] = _result(st)
-    out = [(g, n, a, b, sse, conv) for g, (n, a, b, sse, conv) in results.items()]
-    return spark.createDataFrame(out, schema)
-
-
-def trend_points(values: Sequence[tuple[str, float, float]]) -> list:
-    """Fitted values for plotting: (group, x, a * exp(-b * x)) from fitted rows."""
-    return [(g, x, a * math.exp(-b * x)) for g, x, a, b in values]
+    ).filter("x IS NOT NULL AND y IS NOT NULL"), "trend_points")
+    points = materialize(rows.groupBy("g", "x").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("y")), "trend_sums")
+    groups = {r["g"]: r for r in points.groupBy("g").agg(
+        F.sum("n").alias("n"), F.min("x").alias("low"), F.max("x").alias("high")).collect()}
+    fitted = {g: r for g, r in groups.items() if r["low"] < r["high"]}
+    end = lambda g, b: fitted[g]["low"] if b > 0 else fitted[g]["high"]
+
+    def tried(candidates: set) -> dict:
+        return _errors(points, [(g, b, end(g, b)) for g, b in sorted(candidates)]) if candidates else {}
+
+    grids = {}
+    for g, r in fitted.items():
+        most = LARGEST_EXPONENT / max(abs(r["low"]), abs(r["high"]))
+        least = min(1e-4 / (r["high"] - r["low"]), most / 2)
+        steps = [least * (most / least) ** (i / (GRID - 1)) for i in range(GRID)]
+        grids[g] = [-s for s in reversed(steps)] + [0.0] + steps
+    errors = tried({(g, b) for g, grid in grids.items() for b in grid})
+    brackets = []
+    for g, grid in grids.items():
+        cost = [errors[g, b][1] for b in grid]
+        lows = [i for i in range(len(grid)) if cost[i] <= min(cost[max(i - 1, 0):i + 2])]
+        for i in sorted(lows, key=lambda i: (cost[i], abs(grid[i])))[:PLACES]:
+            brackets.append((g, grid[max(i - 1, 0)], grid[min(i + 1, len(grid) - 1)]))
+
+    # Below a grid's first step, a curve can't be told from a constant.
+    narrow = lambda g, low, high: high - low <= tol * max(abs(low), abs(high), grids[g][GRID + 1])
+    for _ in range(16):
+        wide = [k for k, bracket in enumerate(brackets) if not narrow(*bracket)]
+        if not wide:
+            break
+        inner = {k: [brackets[k][1] + (brackets[k][2] - brackets[k][1]) * i / FINER for i in range(FINER + 1)] for k in wide}
+        errors = tried({(brackets[k][0], b) for k, bs in inner.items() for b in bs})
+        for k, bs in inner.items():
+            g = brackets[k][0]
+            # The error falls before its least value and rises after it.
+            rising = next((i for i, b in enumerate(bs) if errors[g, b][2] > 0), len(bs) - 1)
+            brackets[k] = (g, bs[max(rising - 1, 0)], bs[rising])
+
+    middle = [(g, (low + high) / 2, narrow(g, low, high)) for g, low, high in brackets]
+    errors = tried({(g, b) for g, b, _ in middle})
+    best = {}
+    for g, b, done in middle:
+        a, cost, _ = errors[g, b]
+        if g not in best or (cost, abs(b)) < best[g][0]:
+            best[g] = (cost, abs(b)), a * math.exp(b * end(g, b)), b, done
+    chosen = spark.createDataFrame(
+        [(g, r["n"], *(best[g][1:] if g in best else (None, None, False))) for g, r in groups.items()],
+        "g string, n bigint, a double, b double, converged boolean")
+    off = F.col("y") - F.col("a") * F.exp(-F.col("b") * F.col("x"))
+    sse = rows.join(F.broadcast(chosen), "g").groupBy("g").agg(F.sum(off * off).alias("sse"))
+    return chosen.join(sse, "g").select(
+        F.from_json("g", "g string")["g"].alias(group), "n", "a", "b", "sse", "converged")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -155,6 +156,25 @@ WEATHER_DAILY = _schema(
     ("prcp", D),
 )
 
+TRIP_FILES = _schema(
+    ("file_id", L),
+    ("file_name", S),
+    ("content", BinaryType()),
+)
+
+STATION_SNAPSHOTS = _schema(
+    ("snapshot_at", TimestampNTZType()),
+    ("station_id", S),
+    ("name", S),
+    ("capacity", L),
+    ("rental_methods", ArrayType(S)),
+)
+
+RECORD_PAGES = _schema(
+    ("page_id", L),
+    ("body", S),
+)
+
 TABLES: dict[str, StructType] = {
     "trip_records": TRIP_RECORDS,
     "station_feed": STATION_FEED,
@@ -167,6 +187,9 @@ TABLES: dict[str, StructType] = {
     "archive_manifest": ARCHIVE_MANIFEST,
     "weather_sites": WEATHER_SITES,
     "weather_daily": WEATHER_DAILY,
+    "trip_files": TRIP_FILES,
+    "station_snapshots": STATION_SNAPSHOTS,
+    "record_pages": RECORD_PAGES,
 }
 
 # Cleaned trips: raw columns typed, times parsed as wall-clock timestamps.
