@@ -15,6 +15,7 @@ from pedalgrid.operators import ridership as rc
 from pedalgrid.operators import stations as st
 from pedalgrid.operators.spatial import locate_points
 from pedalgrid.plans.context import Context
+from pedalgrid.sinks.reports import write_report
 from pedalgrid.sinks.tables import write_clean_trips
 from pedalgrid.sources import layers as ly
 from pedalgrid.session import run_dir
@@ -86,14 +87,15 @@ def area_point_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_dimension_build(spark: SparkSession, root: str) -> DataFrame:
-    """Station dimension; reports stations in no area and repeated feed ids."""
+    """Station dimension.
+
+    Report ``stations_outside_areas`` lists the stations dropped for lying in
+    no area, ``repeated_station_ids`` the identifiers that occur more than once.
+    """
     ctx = Context(spark, root)
     built = ctx.station_dimension
-    dropped = built.outside.count()
-    repeats = st.key_repeats(ctx.t.station_feed, ["station_id"]).count()
-    if repeats:
-        spark.sparkContext.setJobDescription(f"station feed repeats {repeats} station ids")
-    spark.sparkContext.setJobDescription(f"station dimension dropped {dropped} stations in no area")
+    write_report(built.outside, "stations_outside_areas")
+    write_report(st.key_repeats(ctx.t.station_feed, ["station_id"]), "repeated_station_ids")
     return built.stations
 
 
@@ -119,15 +121,15 @@ def _cube_input(ctx: Context) -> DataFrame:
 def checked_cube(ctx: Context) -> DataFrame:
     """The cube, materialized once and checked: its trips sum to the joined rows.
 
-    The joined row count is observed while the cube is computed, so the check
-    costs no second pass over the trips.
+    The joined rows are counted on the way. A task that ran again after a lost
+    executor may have counted its rows twice, so a difference is only an error
+    if a count of their own confirms it.
     """
     seen = Observation("cube_input")
-    joined = _cube_input(ctx).observe(seen, F.count(F.lit(1)).alias("rows"))
-    cube = ctx.keep(rc.ridership_cube(joined))
+    joined = _cube_input(ctx)
+    cube = ctx.keep(rc.ridership_cube(joined.observe(seen, F.count(F.lit(1)).alias("rows"))))
     total = cube.agg(F.coalesce(F.sum("num_trips"), F.lit(0))).first()[0]
-    rows = seen.get["rows"]
-    if total != rows:
+    if total != seen.get["rows"] and total != (rows := joined.count()):
         raise AssertionError(f"cube holds {total} trips but the join produced {rows} rows")
     return cube
 

@@ -16,11 +16,12 @@ from pedalgrid.operators import marts as mt
 from pedalgrid.operators import refresh as rf
 from pedalgrid.operators import ridership as rc
 from pedalgrid.operators.clean import CLEAN_COLUMNS, TRIP_KEY
-from pedalgrid.operators.quality import enforce
+from pedalgrid.operators.quality import ContractViolation, enforce
 from pedalgrid.plans.context import Context
 from pedalgrid.schemas import CLEAN_TRIPS
 from pedalgrid.session import run_dir
 from pedalgrid.sinks import warehouse as wh
+from pedalgrid.sinks.reports import write_report
 from pedalgrid.sources.manifest import DEFAULT_YEARS, listing, resource_manifest
 
 STORED_COLUMNS = [
@@ -80,7 +81,8 @@ def refresh(ctx: Context, path: str | None, years: Sequence[int] = DEFAULT_YEARS
     Returns (status, refreshed rows, audit); ``write=False`` computes the
     rows without replacing partitions. The status is collected before
     anything is written, because the write replaces partitions it reads.
-    A second run with the same inputs finds nothing outdated.
+    A second run with the same inputs finds nothing outdated. New rows that
+    fail the audit replace nothing.
     """
     spark = ctx.spark
     listed = resource_manifest(ctx.t.archive_manifest, years)
@@ -103,6 +105,9 @@ def refresh(ctx: Context, path: str | None, years: Sequence[int] = DEFAULT_YEARS
     new_rows = ctx.keep(rf.stamp_archives(cube, listed).select(*STORED_COLUMNS))
     enforce(rf.cube_contract_report(new_rows))
     audit = ctx.keep(rf.refresh_audit(new_rows, status))
+    if not audit.filter("NOT ok").isEmpty():
+        write_report(audit, "failed_refreshes")
+        raise ContractViolation("the refreshed rows fail their audit; nothing was replaced (report failed_refreshes)")
     if path and write:
         wh.overwrite_partitions(new_rows, path, ["zip_file"])
     return status, new_rows, audit
@@ -171,13 +176,19 @@ def _archive_batches(ctx: Context) -> list[tuple[str, DataFrame]]:
 
 
 def fact_unique_append(spark: SparkSession, root: str) -> DataFrame:
-    """Facts table after appending every archive's batch twice: each key once."""
+    """Facts table after appending every archive's batch twice: each key once.
+
+    Report ``rejected_fact_keys`` lists the keys that kept rows out, with their
+    archive and whether they had its whole batch refused.
+    """
     ctx = Context(spark, root)
     path = run_dir(spark, "facts") + "/station_hour"
-    batches = _archive_batches(ctx)
+    batches = [(archive, ctx.keep(batch)) for archive, batch in _archive_batches(ctx)]
     for _ in range(2):
-        for _, batch in batches:
-            wh.unique_append(batch, path, APPEND_KEYS)
+        for archive, batch in batches:
+            result = wh.unique_append(batch, path, APPEND_KEYS)
+            write_report(result.rejected.select(
+                "*", F.lit(archive).alias("archive_name"), F.lit(result.refused).alias("refused")), "rejected_fact_keys")
     return spark.read.parquet(path).select(*APPEND_KEYS, "num_trips")
 
 

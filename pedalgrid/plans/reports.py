@@ -17,6 +17,7 @@ from pedalgrid.operators import weather as wx
 from pedalgrid.operators import marts as mt
 from pedalgrid.operators.facts import iqr_fences
 from pedalgrid.plans.context import Context
+from pedalgrid.sinks.reports import write_report
 from pedalgrid.sources import layers as ly
 from pedalgrid.sources.manifest import resource_manifest as manifest_rows
 
@@ -109,11 +110,9 @@ def station_value_counts(spark: SparkSession, root: str) -> DataFrame:
 # Civic layers and areas -------------------------------------------------------
 
 def poi_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Places with coordinates from their geometry text; repeated names are reported."""
+    """Places with coordinates from their geometry text; report ``repeated_place_names`` lists names of several places."""
     ctx = Context(spark, root)
-    repeats = st.key_repeats(ctx.places, ["name"]).count()
-    if repeats:
-        spark.sparkContext.setJobDescription(f"places of interest repeat {repeats} names")
+    write_report(st.key_repeats(ctx.places, ["name"]), "repeated_place_names")
     return ctx.places
 
 

@@ -75,19 +75,22 @@ class AppendResult:
 def unique_append(batch: DataFrame, path: str, keys: Sequence[str]) -> AppendResult:
     """Append rows whose key is not yet stored; refuse a batch that repeats a key.
 
-    ``rejected`` holds the batch keys already present in the table.
+    ``rejected`` holds the keys that keep rows out: those already in the table,
+    or those repeated in a refused batch. The batch is computed once.
     """
     spark = batch.sparkSession
-    repeats = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    if repeats.limit(1).count() > 0:
-        return AppendResult(0, batch.select(*keys), True)
+    batch = materialize(batch, "append_batch")
+    repeats = batch.groupBy(*keys).count().filter("count > 1").select(*keys)
+    if not repeats.isEmpty():
+        return AppendResult(0, repeats, True)
     if not table_exists(spark, path):
         batch.limit(0).write.mode("overwrite").parquet(path)
     target = spark.read.schema(batch.schema).parquet(path).select(*keys)
-    fresh = materialize(batch.join(target, list(keys), "left_anti"), "append_fresh")
-    rejected = materialize(batch.select(*keys).join(target, list(keys), "left_semi"), "append_rejected")
+    # Which rows are new is settled before the table changes.
+    marked = materialize(batch.join(target.withColumn("_stored", F.lit(True)), list(keys), "left"), "append_marked")
+    fresh = marked.filter("_stored IS NULL").select(*batch.columns)
     fresh.write.mode("append").parquet(path)
-    return AppendResult(fresh.count(), rejected, False)
+    return AppendResult(fresh.count(), marked.filter("_stored").select(*keys), False)
 
 
 def retype_columns(spark: SparkSession, path: str, schema: StructType, columns: Sequence[str]) -> DataFrame:

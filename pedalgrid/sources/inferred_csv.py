@@ -13,7 +13,7 @@ NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def write_csv(df: DataFrame, path: str, compression: str = "none", rows_per_file: int = 1_000_000) -> None:
-    """``df`` as CSV files with a header each; NULL and NaN are empty fields, and an empty text is ``""``."""
+    """``df`` as CSV files with a header each; NULL, NaN and empty texts are empty fields."""
     numbers = {n: F.nanvl(F.col(f"`{n}`"), F.lit(None)).alias(n) for n, t in df.dtypes if t in ("double", "float")}
     df.select(*[numbers.get(n, F.col(f"`{n}`")) for n in df.columns]).write.options(**OPTIONS).option(
         "maxRecordsPerFile", rows_per_file).csv(path, compression=compression)

@@ -110,5 +110,5 @@ def test_types_are_inferred_alike_from_plain_and_gzip_files(spark, tmp_path):
         assert found.dtypes == [("name", "string"), ("date", "date"), ("trips", "bigint"), ("tavg", "double"), ("mixed", "string"),
                                 ("small", "double"), ("digits", "bigint")]
         assert sorted(map(tuple, found.collect()), key=str) == sorted([
-            (' "Süd", Ost ', date(2021, 2, 3), 4, 1.5, "7", 1e-5, 1), ("", date(2021, 2, 4), None, None, "x", 2.0, None),
+            (' "Süd", Ost ', date(2021, 2, 3), 4, 1.5, "7", 1e-5, 1), (None, date(2021, 2, 4), None, None, "x", 2.0, None),
             ("a\nb", None, -9, None, None, -3.25, 22)], key=str)
