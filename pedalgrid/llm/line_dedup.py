@@ -14,8 +14,9 @@ candidates, in which the lines themselves are compared.
 Lines are taken in order, by document id and position. A line goes when it is
 equal or nearly equal to an earlier one that stays. Edits are counted in UTF-8
 bytes. Blank lines always stay and match nothing, and so does a document
-without an identifier. A NULL text has no lines and stays NULL. Rows that
-repeat an identifier are one document.
+without an identifier. A NULL text has no lines and stays NULL. Rows that share
+an identifier are told apart by their texts; those that repeat the text too are
+one document.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalgrid.llm.components import connected_components
@@ -37,6 +38,10 @@ EDITS = 2
 WORDS_PER_EDIT = 10
 MIN_NEAR = 40
 BLOCK_BYTES = 1 << 22
+# Text whose lines are hashed at a time, so that a task needs little memory.
+LINE_BYTES = 1 << 18
+# What puts lines in order.
+PLACE = ["doc_id", "text_id", "line_no"]
 ROWS_PER_CHUNK = 50_000
 _WORD = (1 << 64) - 1
 
@@ -159,7 +164,7 @@ def _mapped(schema: list[str], rows: Callable[[Lines, pa.RecordBatch], Iterator[
     """A batch function that makes rows of the lines of each few texts."""
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in runs(batch.column("text")):
+            for start, end in runs(batch.column("text"), LINE_BYTES):
                 part = batch.slice(start, end - start)
                 for columns in rows(Lines(part.column("text")), part):
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema)
@@ -168,7 +173,8 @@ def _mapped(schema: list[str], rows: Callable[[Lines, pa.RecordBatch], Iterator[
 
 def _occurrences(lines: Lines, part: pa.RecordBatch) -> Iterator[list]:
     at = np.flatnonzero(lines.filled)
-    yield [lines.id[at], part.column("doc_id").take(pa.array(lines.row[at])), lines.number[at].astype(np.int32),
+    row = pa.array(lines.row[at])
+    yield [lines.id[at], part.column("doc_id").take(row), part.column("text_id").take(row), lines.number[at].astype(np.int32),
            (lines.end - lines.start)[at]]
 
 
@@ -185,7 +191,7 @@ def _compared(edits: int, turn: int):
     are only compared with the ones of them that stay.
     """
     def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks().sort_by([(c, "ascending") for c in ("block", "doc_id", "line_no")])
+        group = group.combine_chunks().sort_by([(c, "ascending") for c in ("block", *PLACE)])
         ids, cluster, block, at = (group[c].to_numpy() for c in ("node", "cluster", "block", "at"))
         texts = group["line"].to_pylist()
         lines = Lines(pa.array([t.decode("utf-8", "replace") for t in texts]))
@@ -224,7 +230,7 @@ def _compared(edits: int, turn: int):
 
 
 def _placed(clusters: DataFrame, first: DataFrame) -> DataFrame:
-    """(node, cluster, block, blocks, doc_id, line_no) of every line of ``clusters`` (node, root).
+    """(node, cluster, block, blocks, doc_id, text_id, line_no) of every line of ``clusters`` (node, root).
 
     The lines of a cluster are cut in order into blocks of about ``BLOCK_BYTES``.
     """
@@ -234,8 +240,8 @@ def _placed(clusters: DataFrame, first: DataFrame) -> DataFrame:
     cuts = members.approxQuantile("doc_id", [i / chunks for i in range(1, chunks)], 0.1 / chunks) if chunks > 1 else []
     chunk = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda c: c <= F.col("doc_id"))) if cuts else F.lit(0)
     block = F.floor((F.col("size_upto") - F.col("size")) / BLOCK_BYTES).cast("int")
-    ordered = materialize(running_totals(members, ["root"], chunk, ["doc_id", "line_no"], ["size"]).select(
-        "node", F.col("root").alias("cluster"), block.alias("block"), "doc_id", "line_no"), "ordered")
+    ordered = materialize(running_totals(members, ["root"], chunk, PLACE, ["size"]).select(
+        "node", F.col("root").alias("cluster"), block.alias("block"), *PLACE), "ordered")
     return ordered.join(ordered.groupBy("cluster").agg((F.max("block") + 1).alias("blocks")), "cluster")
 
 
@@ -256,19 +262,26 @@ def _settled(candidates: DataFrame, edits: int) -> DataFrame:
     return gone
 
 
+def text_id() -> Column:
+    """Tells texts under one identifier apart."""
+    return F.xxhash64("text")
+
+
 def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """(doc_id, line_no, first_doc_id, first_line_no) of every line that occurs before."""
+    """(doc_id, text_id, line_no) of every line that occurs before."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    found = materialize(texts.mapInArrow(
-        _mapped(["line", "doc_id", "line_no", "size"], _occurrences), "line bigint, doc_id bigint, line_no int, size bigint"),
+    found = materialize(texts.withColumn("text_id", text_id()).mapInArrow(
+        _mapped(["line", *PLACE, "size"], _occurrences), "line bigint, doc_id bigint, text_id bigint, line_no int, size bigint"),
         "lines")
 
+    # The keys are shuffled once, for the groups and for the join. Both need the same filter for that.
     rows = lambda lines, _: ([lines.id[at], k] for at, k in lines.keys(_near(lines), edits))
-    keyed = texts.select("text").mapInArrow(_mapped(["line", "key"], rows), "line bigint, key bigint")
+    keyed = texts.select("text").mapInArrow(_mapped(["line", "key"], rows), "line bigint, key bigint").filter(
+        "line IS NOT NULL AND key IS NOT NULL").repartition("key")
     hubs = keyed.groupBy("key").agg(F.min("line").alias("hub"), F.max("line").alias("_last")).filter("hub < _last").drop("_last")
     met = keyed.join(hubs, "key").filter(F.col("line") != F.col("hub")).select("line", "hub")
     first = found.filter(F.col("size") >= MIN_NEAR).groupBy(F.col("line").alias("node")).agg(
-        F.min(F.struct("doc_id", "line_no")).alias("_first"), F.max("size").alias("size")).select("node", "size", "_first.*")
+        F.min(F.struct(*PLACE)).alias("_first"), F.max("size").alias("size")).select("node", "size", "_first.*")
     placed = materialize(_placed(connected_components(met), first), "placed")
 
     def spelled(lines: Lines, _) -> Iterator[list]:
@@ -279,23 +292,22 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     spelling = texts.select("text").mapInArrow(_mapped(["node", "line"], spelled), "node bigint, line binary")
     candidates = materialize(spelling.join(broadcast_if_small(placed), "node").dropDuplicates(["node"]), "candidates")
 
-    classed = found.join(_settled(candidates, edits), "line", "left").select(
-        "doc_id", "line_no", F.coalesce("root", "line").alias("line"))
-    first = classed.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
-    return classed.join(first.filter("n > 1"), "line").filter(F.struct("doc_id", "line_no") != F.col("first")).select(
-        "doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"))
+    classed = found.join(_settled(candidates, edits), "line", "left").select(*PLACE, F.coalesce("root", "line").alias("line"))
+    first = classed.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n"))
+    return classed.join(first.filter("n > 1"), "line").filter(F.struct(*PLACE) != F.col("first")).select(*PLACE)
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_lines`` and ``n_dropped``."""
-    gone = repeated_lines(docs, edits).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone"))
+    gone = repeated_lines(docs, edits).groupBy(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text")).agg(
+        F.collect_set("line_no").alias("_gone"))
     lines = F.split("text", "\n", -1)
     count = F.size(lines)
     kept = F.array_except(F.sequence(F.lit(0), count - 1), "_gone")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: lines[i]), "\n"))
-    return docs.join(gone, F.col("doc_id") == F.col("_id"), "left").withColumns({
+    return docs.join(gone, (F.col("doc_id") == F.col("_id")) & (text_id() == F.col("_text")), "left").withColumns({
         "n_lines": F.coalesce(F.when(F.col("text").isNotNull(), count), F.lit(0)),
         "n_dropped": F.coalesce(F.size(F.array_distinct("_gone")), F.lit(0)),
         "text": text,
-    }).drop("_id", "_gone")
+    }).drop("_id", "_text", "_gone")

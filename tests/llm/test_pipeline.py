@@ -33,3 +33,10 @@ def test_near_duplicates_are_told_apart_by_row(spark):
             (3, 5, one, "en", "s", 1), (4, 9, other, "en", "s", 1)]
     kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "row_id bigint, " + RAW), "")
     assert sorted(r["row_id"] for r in kept.collect()) == [2, 4]
+
+
+def test_lines_are_dropped_from_rows_without_an_identifier_too(spark):
+    rows = [(0, None, "one line\nanother", "en", "s", 1), (1, None, "another\nthird", "en", "s", 1), (2, 4, "one line", "en", "s", 1)]
+    left = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "row_id bigint, " + RAW), "").collect()
+    assert sorted((r["row_id"], r["doc_id"], r["text"], r["n_chars"]) for r in left) == [
+        (0, None, "one line\nanother", 16), (1, None, "third", 5)]
