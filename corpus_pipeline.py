@@ -31,8 +31,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that occur before; one of which no text is left goes."""
-    left = line_dedup.drop_repeated_lines(docs).filter(F.length(F.trim("text")) > 0)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*COLUMNS)
+    left = line_dedup.drop_repeated_lines(docs.withColumns({"_named": F.col("doc_id"), "doc_id": F.col("row_id")})).filter(
+        F.length(F.trim("text")) > 0)
+    return left.withColumns({
+        "doc_id": F.col("_named"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}).select(*COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
