@@ -4,6 +4,8 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pedalgrid.llm import lexical_search
@@ -40,20 +42,17 @@ def expected(docs, items, k=10):
     return Counter(rows)
 
 
-@pytest.mark.parametrize("bucket_rows", [4096, 3])
-def test_ranks_equal_scores_summed_term_by_term(spark, monkeypatch, bucket_rows):
-    monkeypatch.setattr(lexical_search, "BUCKET_ROWS", bucket_rows)
+def test_ranks_equal_scores_summed_term_by_term(spark, monkeypatch):
     monkeypatch.setattr(lexical_search, "BLOCK_ITEMS", 3)
     docs = spark.createDataFrame([(d, t, 1) for d, t in DOCS], "doc_id bigint, text string, score int")
     items = spark.createDataFrame(ITEMS, "item_id bigint, text string")
     assert Counter(map(tuple, lexical_search.search(docs, items, 5).collect())) == expected(DOCS, ITEMS, 5)
 
 
-def test_pruning_keeps_every_document_that_can_reach_the_score():
+@pytest.mark.parametrize("bucket_rows", [4096, 7])
+def test_pruning_keeps_every_document_that_can_reach_the_score(monkeypatch, bucket_rows):
     """Documents are skipped, but none that belongs in the list."""
-    import numpy as np
-    import pyarrow as pa
-
+    monkeypatch.setattr(lexical_search, "BUCKET_ROWS", bucket_rows)
     draw = np.random.default_rng(1)
     items = lexical_search.Items([" ".join(f"w{i}" for i in range(50))])
     at = [np.sort(draw.choice(50, draw.integers(1, 20), replace=False)).astype(np.int32) for _ in range(300)]
@@ -71,6 +70,15 @@ def test_pruning_keeps_every_document_that_can_reach_the_score():
     assert set(np.flatnonzero(scores >= needed)) <= set(kept)
     assert len(kept) < 150
 
+    items = lexical_search.Items(["w3 w7 w11"])
+    # This item has a vocabulary of its own; its terms are put in the places of the vectors.
+    items.terms = [(terms, np.ones(3, dtype=np.int64))]
+    impacts = lexical_search.Impacts(300, int(holding.sum()), holding)
+    found, = lexical_search._search(items, impacts, 10, np.zeros(1, dtype=np.int64), False)(iter([batch]))
+    order = np.lexsort((np.arange(300), -scores))[:10]
+    assert found.column("doc_id").to_pylist() == order.tolist()
+    assert found.column("score").to_pylist() == scores[order].tolist()
+
 
 def test_empty_tables(spark):
     docs = spark.createDataFrame(DOCS, "doc_id bigint, text string")
