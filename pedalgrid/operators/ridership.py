@@ -9,7 +9,7 @@ of all trips only makes some partial buffers busier.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalgrid.functions.text import present_name
@@ -120,3 +120,15 @@ def area_flow_matrix(trips: DataFrame, dimension: DataFrame) -> DataFrame:
         F.month("start_time").cast("bigint").alias("month"),
         "user_type",
     ).agg(F.count(F.lit(1)).alias("num_trips"))
+
+
+def area_flow_top_pairs(flows: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` pairs of origin and destination area with the most trips in each month.
+
+    ``flows`` is the result of ``area_flow_matrix``. Equal pairs are ranked by
+    their names, so no rank occurs twice.
+    """
+    pairs = flows.groupBy("year", "month", "origin_area", "destination_area").agg(F.sum("num_trips").alias("num_trips"))
+    order = Window.partitionBy("year", "month").orderBy(F.desc("num_trips"), "origin_area", "destination_area")
+    return pairs.withColumn("rank", F.row_number().over(order).cast("bigint")).filter(F.col("rank") <= k).select(
+        "year", "month", "rank", "origin_area", "destination_area", "num_trips")

@@ -16,7 +16,7 @@ from pedalgrid.operators import stations as st
 from pedalgrid.operators.spatial import locate_points
 from pedalgrid.plans.context import Context
 from pedalgrid.sinks.reports import write_report
-from pedalgrid.sinks.tables import write_clean_trips
+from pedalgrid.sinks.tables import read_clean_trips, write_clean_trips
 from pedalgrid.sources import layers as ly
 from pedalgrid.session import run_dir
 
@@ -25,8 +25,8 @@ def trip_clean(spark: SparkSession, root: str) -> DataFrame:
     """Clean departures, written partitioned by archive with a quarantine table."""
     ctx = Context(spark, root)
     out = run_dir(spark, "trip_clean")
-    paths = write_clean_trips(ctx.clean, out)
-    return spark.read.parquet(paths["clean"]).select(*cl.CLEAN_COLUMNS)
+    write_clean_trips(ctx.clean, out)
+    return read_clean_trips(spark, out)
 
 
 def trip_clean_global(spark: SparkSession, root: str) -> DataFrame:
@@ -154,3 +154,8 @@ def area_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Trips between origin and destination areas."""
     ctx = Context(spark, root)
     return rc.area_flow_matrix(ctx.trips, ctx.dimension)
+
+
+def area_flow_top_pairs(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The busiest pairs of origin and destination area in each month."""
+    return rc.area_flow_top_pairs(area_flow_matrix(spark, root), k)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pedalgrid.operators.clean import CLEAN_COLUMNS, CleanTrips
+from pedalgrid.schemas import CLEAN_TRIPS
 
 
 def write_clean_trips(result: CleanTrips, out_dir: str) -> dict[str, str]:
@@ -25,3 +27,9 @@ def write_clean_trips(result: CleanTrips, out_dir: str) -> dict[str, str]:
     )
     lines.write.mode("overwrite").partitionBy("status", "archive_name").parquet(out_dir)
     return {"clean": f"{out_dir}/status=clean", "quarantine": f"{out_dir}/status=quarantine"}
+
+
+def read_clean_trips(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The clean lines below ``out_dir``; none if no line was clean."""
+    schema = StructType([*CLEAN_TRIPS.fields, StructField("status", StringType())])
+    return spark.read.schema(schema).parquet(out_dir).filter("status = 'clean'").select(*CLEAN_COLUMNS)

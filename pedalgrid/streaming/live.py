@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pedalgrid.functions.timefns import parse_wall_clock
 from pedalgrid.operators.clean import TRIP_KEY, drop_missing, keep_first, quarantine_reason
-from pedalgrid.schemas import TRIP_RECORDS
+from pedalgrid.schemas import CLEAN_TRIPS, TRIP_RECORDS
 from pedalgrid.sinks.warehouse import table_exists
 
 Partial = Callable[[DataFrame], DataFrame]
@@ -102,7 +102,8 @@ class FirstLineBatches:
 
     def result(self, spark: SparkSession, agg: LiveAggregate) -> DataFrame:
         """The aggregate so far: partial sums folded over all committed batches."""
-        parts = spark.read.parquet(self.partial_path(agg.name))
+        schema = agg.partial(spark.createDataFrame([], CLEAN_TRIPS)).schema
+        parts = spark.read.schema(schema).parquet(self.partial_path(agg.name))
         return parts.groupBy(*agg.keys).agg(
             *[F.sum(m).cast("bigint").alias(m) for m in agg.measures]
         )

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from pedalgrid.operators import forecast, rebalancing
+from pedalgrid.operators.ridership import area_flow_top_pairs
 
 TRIPS = ("trip_id bigint, bike_id bigint, start_station_id bigint, start_time timestamp_ntz, "
          "end_station_id bigint, end_time timestamp_ntz")
@@ -93,6 +94,22 @@ def test_forecast_beats_a_repeated_week_and_sees_nothing_of_the_horizon(spark):
     assert again == {k: r.forecast for k, r in found.items()}
 
 
+def test_busiest_pairs_of_each_month(spark):
+    draw = random.Random(3)
+    flows = [(a, b, 2021, m, u, draw.randint(1, 4)) for a in "xyz" for b in "xyz" for m in (1, 2) for u in ("Annual", "Casual")]
+    flows.append(("x", "y", 2021, 3, "Annual", 1))
+    totals = Counter()
+    for a, b, year, month, _, n in flows:
+        totals[year, month, a, b] += n
+    expected = set()
+    for month in (1, 2, 3):
+        ranked = sorted(((-n, a, b) for (_, m, a, b), n in totals.items() if m == month))
+        expected |= {(2021, month, i + 1, a, b, -n) for i, (n, a, b) in enumerate(ranked[:4])}
+    table = spark.createDataFrame(
+        flows, "origin_area string, destination_area string, year bigint, month bigint, user_type string, num_trips bigint")
+    assert {tuple(r) for r in area_flow_top_pairs(table, 4).collect()} == expected
+
+
 def test_no_trips(spark):
     none = spark.createDataFrame([], TRIPS)
     assert rebalancing.bike_relocations(none).count() == 0
