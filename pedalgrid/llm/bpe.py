@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pedalgrid.llm.text_arrays import utf8
+from pedalgrid.llm.text_arrays import runs, utf8
 
 # The published split pattern of the rank files.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -246,12 +246,16 @@ def round_trip(text: Column, ranks_path: str) -> Column:
 
     One pass through Python does both, so the ids cross to the workers only once.
     """
-    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
-    def both(texts: pa.Array) -> pa.Array:
+    def part(texts: pa.Array) -> pa.Array:
         ids, bounds = _encoded(texts, ranks_path)
         made = _lists(bounds, ids)
         return pa.StructArray.from_arrays([made, _decoded(made, ranks_path)], ["ids", "decoded"])
 
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        # A few texts at a time, so that only the results of a batch are held whole.
+        return pa.concat_arrays([part(texts.slice(a, b - a)) for a, b in runs(texts)] or [part(texts)])
+
     return both.asNondeterministic()(text)
 
 
