@@ -17,10 +17,18 @@ from pedalgrid.sources.tables import table_path
 
 # row_id tells rows apart; a doc_id can be missing or occur more than once.
 COLUMNS = ["row_id", "doc_id", "text", "lang", "source", "n_chars"]
+# Texts go to Python in batches of about this size, however long they are.
+BATCH_BYTES = 2 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the bytes of a batch for Python workers; the setting stays on the session, since stages run later."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language, numbered; texts without a letter go, and a missing ``lang`` is filled in."""
+    bound_batches(spark)
     model = language_id.fit_language_model(docs.filter(~held_out()))
     found = docs.withColumn("_found", model.predict(F.col("text")))
     # Without a labelled text to learn from, every text with a letter may be in a language.
@@ -31,6 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that occur before; one of which no text is left goes."""
+    bound_batches(spark)
     left = line_dedup.drop_repeated_lines(docs.withColumns({"_named": F.col("doc_id"), "doc_id": F.col("row_id")})).filter(
         F.length(F.trim("text")) > 0)
     return left.withColumns({
@@ -39,6 +48,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates; one without an id comes last."""
+    bound_batches(spark)
     found = ngram_join.similar_documents(docs.select(F.col("row_id").alias("doc_id"), "text")).select(
         F.col("doc_id").alias("row_id"), "component_id").join(docs.select("row_id", "doc_id"), "row_id")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
@@ -56,6 +66,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
+    bound_batches(spark)
     encoded = docs.withColumn("_made", bpe.round_trip(F.col("text"), bpe.default_ranks()))
     same = F.col("_made.decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select(
