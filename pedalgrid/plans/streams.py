@@ -10,6 +10,7 @@ from pedalgrid.plans.context import Context
 from pedalgrid.session import run_dir
 from pedalgrid.sinks.warehouse import is_folder
 from pedalgrid.sources.tables import table_path
+from pedalgrid.streaming.bikes import BikeArrivals
 from pedalgrid.streaming.live import FirstLineBatches, LiveAggregate, run_available, trip_line_stream
 
 LIVE_CUBE_MEASURES = ["num_trips", "trip_duration", "num_docks"]
@@ -40,13 +41,17 @@ def hour_departures_aggregate() -> LiveAggregate:
     return LiveAggregate("hour_departures", partial, ["start_station_id", "window_start"], ["num_trips"])
 
 
-def _run(spark: SparkSession, root: str, agg: LiveAggregate, name: str) -> tuple[FirstLineBatches, LiveAggregate]:
-    out = run_dir(spark, name)
-    handler = FirstLineBatches(f"{out}/tables", [agg])
+def _trip_lines(spark: SparkSession, root: str) -> DataFrame:
     table = table_path(root, "trip_records")
     # A stream reads folders: the table's own, or the one that holds its single file.
     source = (table, "*.parquet") if is_folder(spark, table) else (root, "trip_records.parquet")
-    run_available(trip_line_stream(spark, *source), handler, f"{out}/checkpoint")
+    return trip_line_stream(spark, *source)
+
+
+def _run(spark: SparkSession, root: str, agg: LiveAggregate, name: str) -> tuple[FirstLineBatches, LiveAggregate]:
+    out = run_dir(spark, name)
+    handler = FirstLineBatches(f"{out}/tables", [agg])
+    run_available(_trip_lines(spark, root), handler, f"{out}/checkpoint")
     return handler, agg
 
 
@@ -61,3 +66,11 @@ def live_station_hour_departures(spark: SparkSession, root: str) -> DataFrame:
     """Running departures per station and start hour, late lines included."""
     handler, agg = _run(spark, root, hour_departures_aggregate(), "live_hours")
     return handler.result(spark, agg)
+
+
+def live_bike_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Each bike's last known station and number of trips, read after the stream drained."""
+    out = run_dir(spark, "live_bikes")
+    arrivals = BikeArrivals(out)
+    run_available(_trip_lines(spark, root), arrivals, f"{out}/checkpoint")
+    return arrivals.positions(spark)

@@ -109,7 +109,7 @@ class FirstLineBatches:
         )
 
 
-def run_available(stream: DataFrame, handler: FirstLineBatches, checkpoint: str) -> None:
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process every file available now, then stop; progress lives in ``checkpoint``."""
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
