@@ -13,6 +13,8 @@ from pedalgrid.sources.tables import table_path
 from pedalgrid.streaming.bikes import BikeArrivals
 from pedalgrid.streaming.live import FirstLineBatches, LiveAggregate, run_available, trip_line_stream
 
+# Landed bytes a micro-batch takes: each batch has fixed costs, however small it is.
+BATCH_BYTES = 512 << 20
 LIVE_CUBE_MEASURES = ["num_trips", "trip_duration", "num_docks"]
 
 
@@ -45,7 +47,7 @@ def _trip_lines(spark: SparkSession, root: str) -> DataFrame:
     table = table_path(root, "trip_records")
     # A stream reads folders: the table's own, or the one that holds its single file.
     source = (table, "*.parquet") if is_folder(spark, table) else (root, "trip_records.parquet")
-    return trip_line_stream(spark, *source)
+    return trip_line_stream(spark, *source, bytes_per_batch=BATCH_BYTES)
 
 
 def _run(spark: SparkSession, root: str, agg: LiveAggregate, name: str) -> tuple[FirstLineBatches, LiveAggregate]:

@@ -33,10 +33,15 @@ Partial = Callable[[DataFrame], DataFrame]
 
 
 def trip_line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                     files_per_batch: int = 1) -> DataFrame:
-    """Streaming read of landed trip-line Parquet files in ``folder``."""
+                     files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
+    """Streaming read of landed trip-line Parquet files in ``folder``.
+
+    With ``bytes_per_batch`` a micro-batch takes files up to
+    that size, however many they are, and ``files_per_batch`` doesn't count.
+    """
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
     return (spark.readStream.schema(TRIP_RECORDS)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option(*limit)
             .option("pathGlobFilter", pattern)
             .parquet(folder))
 
@@ -67,7 +72,7 @@ class FirstLineBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = keep_first(drop_missing(batch), TRIP_KEY, ["line_no"]).persist()
+        first = keep_first(drop_missing(batch).repartition(*TRIP_KEY), TRIP_KEY, ["line_no"]).persist()
         try:
             fresh = first
             if table_exists(spark, self.seen_path):
@@ -81,7 +86,9 @@ class FirstLineBatches:
                             .filter(wanted & (F.col("batch_id") < batch_id)).select(*TRIP_KEY))
                     fresh = first.join(seen, TRIP_KEY, "left_anti")
             fresh = fresh.persist()
-            self._write(fresh.select(*TRIP_KEY).withColumn("batch_id", F.lit(batch_id)),
+            # A file's keys lie together, so a batch adds few files to each partition.
+            keys = fresh.select(*TRIP_KEY).hint("rebalance", "archive_name", "member_name")
+            self._write(keys.withColumn("batch_id", F.lit(batch_id)),
                         self.seen_path, ["archive_name", "member_name", "batch_id"])
             typed = fresh.withColumns({
                 "start_time": parse_wall_clock("start_time"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pedalgrid.operators.ridership import CUBE_KEYS
-from pedalgrid.plans import core
+from pedalgrid.plans import core, streams
 from pedalgrid.plans.context import Context
 from pedalgrid.plans.streams import LIVE_CUBE_MEASURES, live_cube_aggregate
 from pedalgrid.sources.tables import read_table
@@ -31,3 +31,11 @@ def test_stream_of_monthly_files_matches_batch(spark, small, tmp_path):
     assert live.count() == batch.count()
     assert live.exceptAll(batch.select(*live.columns)).count() == 0
     assert batch.select(*live.columns).exceptAll(live).count() == 0
+
+
+def test_small_files_share_a_batch(spark, small, tmp_path):
+    lines = read_table(spark, small, "trip_records")
+    lines.repartition(6).write.parquet(str(tmp_path / "trip_records.parquet"))
+    batches = []
+    run_available(streams._trip_lines(spark, str(tmp_path)), lambda batch, i: batches.append(batch.count()), str(tmp_path / "checkpoint"))
+    assert batches == [lines.count()]
