@@ -5,7 +5,8 @@ shard's graph has layers: all its vectors at the bottom, and on each layer
 above about one in ``LINKS`` of those below. Neighbours are a flat array of
 positions per layer. A search walks down the upper layers to the closest
 entry, then widens to the ``breadth`` closest positions at the bottom. Blocks
-of queries meet every shard, and the nearest of all shards are merged.
+of queries meet every shard, and the nearest of all shards are merged. A search
+costs about the same in a large shard as in a small one, so shards are large.
 
 Equal vectors share one node, so that a very common one doesn't cut its
 neighbourhood off from the rest. A node keeps as many of its smallest ids as
@@ -22,15 +23,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pedalgrid.session import materialize
 
-SHARD_ROWS = 4096
-QUERY_BLOCK = 1024
+SHARD_ROWS = 16384
+QUERY_BLOCK = 16384
+# Queries that walk a graph together; each marks the positions it has seen.
+SEARCH_ROWS = 1024
 LINKS = 16
-BREADTH = 96
+BREADTH = 192
+# Positions whose links a query follows in one step.
+OPENED = 4
 
 
 def usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -59,8 +64,9 @@ def layer_links(points: np.ndarray, links: int) -> np.ndarray:
     if n < 2:
         return chosen
     pool = min(n - 1, 3 * links)
-    for start in range(0, n, 512):
-        rows = np.arange(start, min(n, start + 512))
+    step = max(1, (1 << 21) // n)
+    for start in range(0, n, step):
+        rows = np.arange(start, min(n, start + step))
         apart = squared_distances(points[rows], points)
         apart[np.arange(len(rows)), rows] = np.inf
         near = np.argpartition(apart, pool - 1, axis=1)[:, :pool]
@@ -108,7 +114,7 @@ class Graph:
         return np.where(at >= 0, apart, np.inf)
 
     def search(self, queries: np.ndarray, breadth: int = BREADTH) -> np.ndarray:
-        """Positions of the ``breadth`` closest points found for each query, -1 at the end."""
+        """Positions of the ``breadth`` closest points found for each query, in no order; -1 where there are fewer."""
         every = np.arange(len(queries))
         at = np.full((len(queries), 1), self.entry)
         best = self._distance(queries, at)
@@ -131,17 +137,24 @@ class Graph:
         active = every
         while active.size:
             waiting = np.where(opened[active] | (found[active] < 0), np.inf, apart[active])
-            nearest = waiting.argmin(axis=1)
-            going = np.isfinite(waiting[np.arange(len(active)), nearest])
-            active, nearest = active[going], nearest[going]
-            opened[active, nearest] = True
-            near = np.sort(self.layers[0][found[active, nearest]], axis=1)
+            nearest = np.argpartition(waiting, OPENED - 1, axis=1)[:, :OPENED] if breadth > OPENED else np.tile(
+                np.arange(breadth), (len(active), 1))
+            open_now = np.isfinite(np.take_along_axis(waiting, nearest, 1))
+            going = open_now.any(axis=1)
+            active, nearest, open_now = active[going], nearest[going], open_now[going]
+            opened[active[:, None], nearest] |= open_now
+            near = np.where(open_now[:, :, None], self.layers[0][found[active[:, None], nearest]], -1)
+            near = np.sort(near.reshape(len(active), near.shape[1] * near.shape[2]), axis=1)
             near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
             near[seen[active[:, None], near]] = -1
             row, column = np.nonzero(near >= 0)
-            seen[active[row], near[row, column]] = True
-            both = np.concatenate([apart[active], self._distance(queries[active], near)], axis=1)
-            keep = np.argsort(both, axis=1, kind="stable")[:, :breadth]
+            new = near[row, column]
+            seen[active[row], new] = True
+            between = self.points[new] - queries[active[row]]
+            far = np.full(near.shape, np.inf)
+            far[row, column] = np.einsum("ij,ij->i", between, between)
+            both = np.concatenate([apart[active], far], axis=1)
+            keep = np.argpartition(both, breadth - 1, axis=1)[:, :breadth]
             apart[active] = np.take_along_axis(both, keep, 1)
             found[active] = np.take_along_axis(np.concatenate([found[active], near], axis=1), keep, 1)
             opened[active] = np.take_along_axis(
@@ -198,33 +211,39 @@ def nearest(
             built, "shard int, points binary, ids array<array<bigint>>, links array<binary>, entry bigint"),
         "graphs")
 
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                graph = Graph.__new__(Graph)
-                asked = _matrix(row["vectors"])
-                graph.points = np.frombuffer(row["points"], dtype=np.float64).reshape(-1, asked.shape[1])
-                graph.layers = [np.frombuffer(b, dtype=np.int32).reshape(len(graph.points), -1) for b in row["links"]]
-                graph.entry = row["entry"]
-                out = []
-                for query, q, found in zip(row["query_ids"], asked, graph.search(asked, breadth)):
+    def searched(shard: pa.Table, block: pa.Table) -> pa.Table:
+        queries, vecs, scores = [], [], []
+        if shard.num_rows and block.num_rows:
+            row = shard.to_pylist()[0]
+            graph = Graph.__new__(Graph)
+            asked = _matrix(block["vector"].to_pylist())
+            graph.points = np.frombuffer(row["points"], dtype=np.float64).reshape(-1, asked.shape[1])
+            graph.layers = [np.frombuffer(b, dtype=np.int32).reshape(len(graph.points), -1) for b in row["links"]]
+            graph.entry = row["entry"]
+            query_ids = block["vec_id"].to_pylist()
+            for start in range(0, len(asked), SEARCH_ROWS):
+                some = asked[start:start + SEARCH_ROWS]
+                for query, q, found in zip(query_ids[start:], some, graph.search(some, breadth)):
                     found = found[found >= 0]
                     apart = np.sqrt(((graph.points[found] - q) ** 2).sum(axis=1))
-                    answers = sorted((d, i) for d, at in zip(apart.tolist(), found) for i in row["ids"][at] if i != query)
-                    out += [(query, i, d) for d, i in answers[:k]]
-                columns = list(zip(*out)) or [[], [], []]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],
-                    ["query_id", "vec_id", "score"])
+                    answers = sorted((d, i) for d, at in zip(apart.tolist(), found) for i in row["ids"][at] if i != query)[:k]
+                    queries += [query] * len(answers)
+                    vecs += [i for _, i in answers]
+                    scores += [d for d, _ in answers]
+        return pa.table({
+            "query_id": pa.array(queries, pa.int64()), "vec_id": pa.array(vecs, pa.int64()),
+            "score": pa.array(scores, pa.float64())})
 
     # A block's size is bounded, and so is a shard's; each pair of them is one piece of work.
-    blocked = (
-        asked.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)))
-        .groupBy("block").agg(F.collect_list("vec_id").alias("query_ids"), F.collect_list("vector").alias("vectors"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<int>")))
-    )
-    pairs = blocked.join(graphs, "shard").repartition(int(shards * blocks), "shard", "block")
-    answers = pairs.mapInArrow(searched, "query_id bigint, vec_id bigint, score double")
+    pieces = int(shards * blocks)
+
+    def dealt(rows: DataFrame, other: str, n: int) -> GroupedData:
+        every = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<int>")))
+        return every.repartition(pieces, "shard", "block").groupBy("shard", "block")
+
+    blocked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int"))
+    answers = dealt(graphs, "block", blocks).cogroup(dealt(blocked, "shard", shards)).applyInArrow(
+        searched, "query_id bigint, vec_id bigint, score double")
     once = answers.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     ranked = once.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
