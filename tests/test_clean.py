@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from pedalgrid import session
 from pedalgrid.operators.clean import clean_trips
 from pedalgrid.schemas import TRIP_RECORDS
 
@@ -73,3 +76,12 @@ def test_global_scope_removes_copies_across_files(spark):
 def test_empty_input(spark):
     result = clean_trips(raw(spark, []))
     assert result.clean.count() == 0 and result.quarantine.count() == 0
+
+
+def test_partitions_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    rows = [line(i, 7000, "01/05/2021 10:10", "A St", line_no=n) for n, i in enumerate([*range(400), *range(50)])]
+    kept = clean_trips(raw(spark, rows)).clean
+    tasks = kept.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(t["count"] for t in tasks) == 400 and max(t["count"] for t in tasks) < 40
