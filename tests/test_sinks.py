@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalgrid.operators.quality import ContractViolation
+from pedalgrid.plans.context import Context
+from pedalgrid.plans.jobs import load_trips
 from pedalgrid.sinks import warehouse as wh
 
 ROWS = [(1, "a", 1.0), (2, "b", None), (3, None, 3.0)]
@@ -66,3 +68,10 @@ def test_bulk_load_skips_files_with_bad_rows(spark, tmp_path):
     assert wh.bulk_load(files, schema, target, ["k"]).loaded == 0
     with pytest.raises(ContractViolation):
         wh.bulk_load(files, schema, target, ["k"], strict=True)
+
+
+def test_trips_are_cleaned_once_for_a_load(spark, small, tmp_path):
+    source, target, result = load_trips(Context(spark, small), str(tmp_path))
+    assert not any("trip_records" in f for f in source.inputFiles())
+    stored = spark.read.parquet(target)
+    assert result.loaded == stored.count() == source.count() and source.exceptAll(stored).count() == 0
