@@ -85,3 +85,10 @@ def test_partitions_grow_with_the_lines(spark, monkeypatch):
     tasks = kept.groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sum(t["count"] for t in tasks) == 400 and max(t["count"] for t in tasks) < 40
+
+
+def test_few_lines_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    rows = [line(i, 7000, "01/05/2021 10:10", "A St", line_no=i) for i in range(400)]
+    tasks = clean_trips(raw(spark, rows)).clean.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 400 and max(t["count"] for t in tasks) < 140
