@@ -3,14 +3,15 @@
 Trip lines arrive as files; each micro-batch goes through ``foreachBatch``:
 
 1. drop lines missing the start station (as batch cleaning does);
-2. keep the first line per trip key within the batch, then drop keys an
-   earlier batch already counted (a seen-keys table partitioned by archive,
-   file and batch, so the anti join only reads the batch's own files);
-3. apply the row rules (parseable times, user type, year);
-4. write each live aggregate's partial sums for this batch.
+2. keep the first line per trip key within the batch and write these lines
+   once, to a table partitioned by archive, file and batch;
+3. drop keys an earlier batch already counted (the anti join only reads the
+   batch's own files of that table);
+4. apply the row rules (parseable times, user type, year);
+5. write each live aggregate's partial sums for this batch.
 
 Every write replaces exactly the partitions of its ``batch_id``, and the
-seen-keys lookup only trusts earlier batches. A batch replayed after a
+lookup of keys only trusts earlier batches. A batch replayed after a
 stop or a lost executor therefore rewrites its own output instead of adding
 to it, and the checkpointed file offsets make sure no file is skipped. The
 final aggregate is the sum of the partials, so lateness never drops a line.
@@ -25,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.functions.timefns import parse_wall_clock
-from pedalgrid.operators.clean import TRIP_KEY, drop_missing, keep_first, quarantine_reason
+from pedalgrid.operators.clean import SORTED_TRIP_KEY, TRIP_KEY, drop_missing, keep_first, quarantine_reason
 from pedalgrid.schemas import CLEAN_TRIPS, TRIP_RECORDS
-from pedalgrid.sinks.warehouse import table_exists
 
+FILE_BATCH = ["archive", "member", "batch_id"]
 Partial = Callable[[DataFrame], DataFrame]
 
 
@@ -64,43 +65,35 @@ class FirstLineBatches:
         self.aggregates = aggregates
 
     @property
-    def seen_path(self) -> str:
-        return f"{self.out_dir}/seen_keys"
+    def lines_path(self) -> str:
+        return f"{self.out_dir}/first_lines"
 
     def partial_path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = keep_first(drop_missing(batch).repartition(*TRIP_KEY), TRIP_KEY, ["line_no"]).persist()
-        try:
-            fresh = first
-            if table_exists(spark, self.seen_path):
-                files = first.select("archive_name", "member_name").distinct().collect()
-                if files:
-                    wanted = F.lit(False)
-                    for f in files:
-                        wanted = wanted | ((F.col("archive_name") == f["archive_name"])
-                                           & (F.col("member_name") == f["member_name"]))
-                    seen = (spark.read.parquet(self.seen_path)
-                            .filter(wanted & (F.col("batch_id") < batch_id)).select(*TRIP_KEY))
-                    fresh = first.join(seen, TRIP_KEY, "left_anti")
-            fresh = fresh.persist()
-            # A file's keys lie together, so a batch adds few files to each partition.
-            keys = fresh.select(*TRIP_KEY).hint("rebalance", "archive_name", "member_name")
-            self._write(keys.withColumn("batch_id", F.lit(batch_id)),
-                        self.seen_path, ["archive_name", "member_name", "batch_id"])
-            typed = fresh.withColumns({
-                "start_time": parse_wall_clock("start_time"),
-                "end_time": parse_wall_clock("end_time"),
-            }).withColumn("reason", quarantine_reason())
-            clean = typed.filter(F.col("reason").isNull()).drop("reason", "line_no")
-            for agg in self.aggregates:
-                part = agg.partial(clean).withColumn("batch_id", F.lit(batch_id))
-                self._write(part, self.partial_path(agg.name), ["batch_id"])
-            fresh.unpersist()
-        finally:
-            first.unpersist()
+        # Every use of a batch reads its files anew, so the lines are written first and read back for the rest.
+        first = keep_first(drop_missing(batch).repartition(*TRIP_KEY), SORTED_TRIP_KEY, ["line_no"]).withColumns({
+            "archive": F.col("archive_name"), "member": F.col("member_name"), "batch_id": F.lit(batch_id)})
+        # A file's lines lie together, so a batch adds few files to each partition.
+        self._write(first.hint("rebalance", "archive", "member"), self.lines_path, FILE_BATCH)
+        lines = spark.read.schema(first.schema).parquet(self.lines_path)
+        fresh = lines.filter(F.col("batch_id") == batch_id)
+        if batch_id:
+            wanted = F.lit(False)
+            for f in fresh.select("archive", "member").distinct().collect():
+                wanted = wanted | ((F.col("archive") == f["archive"]) & (F.col("member") == f["member"]))
+            seen = lines.filter(wanted & (F.col("batch_id") < batch_id)).select(*TRIP_KEY)
+            fresh = fresh.join(seen, TRIP_KEY, "left_anti")
+        typed = fresh.drop(*FILE_BATCH).withColumns({
+            "start_time": parse_wall_clock("start_time"),
+            "end_time": parse_wall_clock("end_time"),
+        }).withColumn("reason", quarantine_reason())
+        clean = typed.filter(F.col("reason").isNull()).drop("reason", "line_no")
+        for agg in self.aggregates:
+            part = agg.partial(clean).withColumn("batch_id", F.lit(batch_id))
+            self._write(part, self.partial_path(agg.name), ["batch_id"])
 
     @staticmethod
     def _write(df: DataFrame, path: str, partition_by: list[str]) -> None:

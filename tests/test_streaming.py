@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from pedalgrid.operators.ridership import CUBE_KEYS
@@ -39,3 +40,14 @@ def test_small_files_share_a_batch(spark, small, tmp_path):
     batches = []
     run_available(streams._trip_lines(spark, str(tmp_path)), lambda batch, i: batches.append(batch.count()), str(tmp_path / "checkpoint"))
     assert batches == [lines.count()]
+
+
+def test_a_batch_keeps_no_lines_in_memory(spark, small, tmp_path, monkeypatch):
+    lines = read_table(spark, small, "trip_records")
+    monkeypatch.setattr(type(lines), "persist", lambda self, *level: pytest.fail("lines are kept in memory"))
+    handler = FirstLineBatches(str(tmp_path), [streams.hour_departures_aggregate()])
+    # The same batch again replaces its own rows, and a later copy of it adds none.
+    for batch_id in (0, 0, 1):
+        handler(lines, batch_id)
+    found = handler.result(spark, handler.aggregates[0])
+    assert found.agg(F.sum("num_trips")).first()[0] == core.trip_clean(spark, small).count()
