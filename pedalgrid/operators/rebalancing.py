@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalgrid.session import broadcast_if_small
+from pedalgrid.session import broadcast_if_small, deal
 
 
 def station_balance(trips: DataFrame) -> DataFrame:
@@ -41,15 +41,20 @@ def station_rebalancing_need(trips: DataFrame, feed: DataFrame) -> DataFrame:
     return days.filter("breach_time IS NOT NULL")
 
 
-def bike_relocations(trips: DataFrame) -> DataFrame:
+def bike_relocations(trips: DataFrame, rows: int | None = None) -> DataFrame:
     """Bikes taken from and brought to each station per month, between successive trips of a bike.
 
     A bike was moved when its next trip starts elsewhere, and not before the
-    last one ended. Trips without an end station show no move.
+    last one ended. Trips without an end station show no move. Bikes are dealt
+    into partitions by the number of trips; ``rows`` is a known upper bound of
+    it, which saves counting them.
     """
     by_time = Window.partitionBy("bike_id").orderBy("start_time", "trip_id")
     after = lambda c: F.lead(c).over(by_time)
-    moves = trips.filter("bike_id IS NOT NULL").select(
+    dealt = deal(trips.filter("bike_id IS NOT NULL").select(
+        "bike_id", "trip_id", "start_time", "start_station_id", "end_time", "end_station_id",
+    ), ["bike_id"], trips.count() if rows is None else rows)
+    moves = dealt.select(
         "end_station_id", "end_time", after("start_station_id").alias("to"), after("start_time").alias("at"),
     ).filter((F.col("to") != F.col("end_station_id")) & (F.col("at") >= F.col("end_time")))
     sides = F.array(

@@ -69,7 +69,8 @@ def station_rebalancing_need(spark: SparkSession, root: str) -> DataFrame:
 
 def bike_relocations(spark: SparkSession, root: str) -> DataFrame:
     """Bikes that crews took from and brought to each station per month."""
-    return rebalancing.bike_relocations(clean_trips(Context(spark, root).t.trip_records, global_scope=True).clean)
+    lines = Context(spark, root).t.trip_records
+    return rebalancing.bike_relocations(clean_trips(lines, global_scope=True).clean, rows=lines.count())
 
 
 def daily_ridership_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from pedalgrid import session
 from pedalgrid.operators import forecast, rebalancing
 from pedalgrid.operators.ridership import area_flow_top_pairs
 
@@ -114,3 +116,9 @@ def test_no_trips(spark):
     none = spark.createDataFrame([], TRIPS)
     assert rebalancing.bike_relocations(none).count() == 0
     assert forecast.daily_ridership_forecast(spark.createDataFrame([], "area_name string, start_time timestamp_ntz")).count() == 0
+
+
+def test_bikes_are_dealt_by_the_number_of_trips(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    moves = rebalancing.bike_relocations(spark.createDataFrame([], TRIPS), rows=300)
+    assert re.search(r"hashpartitioning\(bike_id#\d+L?, 31\)", moves._jdf.queryExecution().executedPlan().toString())
