@@ -39,8 +39,9 @@ HEADER_SCHEMA = "archive_name string, member_name string, raw_header string, hea
 
 # Text encoding of the published trip files (Windows Western European).
 TRIP_FILE_ENCODING = "cp1252"
-# CSV bytes per Arrow batch handed back to Spark by a member task.
-BATCH_BYTES = 8 << 20
+# CSV bytes per Arrow batch handed back to Spark by a member task. Arrow reads up to 32
+# such blocks ahead of a slower consumer, so their size bounds the memory of a task.
+BATCH_BYTES = 1 << 20
 
 # Cleaned header name -> trip column, with the type it is cast to.
 TRIP_COLUMNS = [
@@ -122,9 +123,9 @@ def _raw_batch(archive: str, member: str, header: list[str], first_line: int, ta
         fields = pa.array([[]] * n, type=pa.list_(pa.string()))
     return pa.RecordBatch.from_arrays(
         [
-            pa.array([archive] * n, pa.string()),
-            pa.array([member] * n, pa.string()),
-            pa.array([header] * n, pa.list_(pa.string())),
+            pa.repeat(pa.scalar(archive, pa.string()), n),
+            pa.repeat(pa.scalar(member, pa.string()), n),
+            pa.repeat(pa.scalar(header, pa.list_(pa.string())), n),
             pa.array(range(first_line, first_line + n), pa.int64()),
             fields,
         ],
@@ -146,7 +147,7 @@ def _member_rows(encoding: str):
                     reader = pcsv.open_csv(
                         stream,
                         read_options=pcsv.ReadOptions(column_names=names, encoding=encoding,
-                                                      block_size=BATCH_BYTES),
+                                                      block_size=BATCH_BYTES, use_threads=False),
                         parse_options=pcsv.ParseOptions(newlines_in_values=True),
                         convert_options=pcsv.ConvertOptions(
                             column_types={c: pa.string() for c in names},

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import io
+import time
 import zipfile
 
+import pyarrow as pa
+
 from pedalgrid.plans.archives import archive_scan, trip_header_consistency
+from pedalgrid.sources import archives
 
 HEADER = "Trip Id,Trip  Duration,Start Station Id,Start Time,Start Station Name,End Station Id,End Time,End Station Name,Bike Id,User Type"
 # Same columns in another order, as a later file might publish them.
@@ -55,3 +60,27 @@ def test_members_with_the_same_name_in_two_folders(spark, tmp_path):
     write_zip(tmp_path / "trips.zip", {"a/trips.csv": b"Trip Id\n1\n", "b/trips.csv": b"Trip Id\n2\n"})
     rows = archive_scan(spark, str(tmp_path)).collect()
     assert sorted((r.member_name, r.trip_id) for r in rows) == [("trips.csv", 1), ("trips.csv", 2)]
+
+
+def test_a_large_member_is_not_read_far_ahead(tmp_path, monkeypatch):
+    class Counted(io.FileIO):
+        taken = 0
+
+        def read(self, size=-1):
+            data = super().read(size)
+            Counted.taken += len(data)
+            return data
+
+    # 64 MB of made-up lines, stored as they are, so that bytes read are bytes of lines.
+    path = tmp_path / "trips.zip"
+    with zipfile.ZipFile(path, "w") as z, z.open("trips.csv", "w") as f:
+        f.write(b"Trip Id,User Type\n")
+        for _ in range(64):
+            f.write(b"1234567,Member\n" * (1 << 16))
+    monkeypatch.setattr(archives, "_open", lambda uri: Counted(path))
+    member = {"archive_path": [str(path)], "archive_name": ["trips.zip"], "member_path": ["trips.csv"], "member_name": ["trips.csv"]}
+    rows = archives._member_rows("cp1252")(iter([pa.RecordBatch.from_pydict(member)]))
+    first = next(rows).num_rows
+    time.sleep(1)
+    assert Counted.taken < 40 << 20
+    assert first + sum(batch.num_rows for batch in rows) == 64 << 16
