@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from pedalgrid.operators.quality import ContractViolation
 from pedalgrid.plans.context import Context
 from pedalgrid.plans.jobs import load_trips
-from pedalgrid.plans import jobs
-from pedalgrid.plans.context import Context
 from pedalgrid.sinks import warehouse as wh
 
 ROWS = [(1, "a", 1.0), (2, "b", None), (3, None, 3.0)]
@@ -81,6 +79,6 @@ def test_trips_are_cleaned_once_for_a_load(spark, small, tmp_path):
 
 def test_tables_built_after_the_load_use_its_clean_trips(spark, data_dir, tmp_path):
     ctx = Context(spark, f"{data_dir}/sf0.001")
-    trips, _, _ = jobs.load_trips(ctx, str(tmp_path / "load"))
+    trips, _, _ = load_trips(ctx, str(tmp_path / "load"))
     assert "Window" not in ctx.trips._jdf.queryExecution().optimizedPlan().toString()
     assert ctx.trips.count() == trips.count() > 0
