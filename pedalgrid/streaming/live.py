@@ -3,10 +3,10 @@
 Trip lines arrive as files; each micro-batch goes through ``foreachBatch``:
 
 1. drop lines missing the start station (as batch cleaning does);
-2. keep the first line per trip key within the batch and write these lines
-   once, to a table partitioned by archive, file and batch;
-3. drop keys an earlier batch already counted (the anti join only reads the
-   batch's own files of that table);
+2. keep the first line per trip key. Keys of earlier batches go through the same
+   shuffle and sort, and sort first, so a line that repeats one is dropped. Only
+   keys of the batch's own files, in its range of trip ids, are read again;
+3. write the new first lines once, to a table partitioned by batch;
 4. apply the row rules (parseable times, user type, year);
 5. write each live aggregate's partial sums for this batch.
 
@@ -24,12 +24,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pedalgrid.functions.timefns import parse_wall_clock
 from pedalgrid.operators.clean import SORTED_TRIP_KEY, TRIP_KEY, drop_missing, keep_first, quarantine_reason
 from pedalgrid.schemas import CLEAN_TRIPS, TRIP_RECORDS
+from pedalgrid.session import deal
 
-FILE_BATCH = ["archive", "member", "batch_id"]
+LINES = StructType([*TRIP_RECORDS.fields, StructField("batch_id", LongType())])
 Partial = Callable[[DataFrame], DataFrame]
 
 
@@ -73,20 +75,24 @@ class FirstLineBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Every use of a batch reads its files anew, so the lines are written first and read back for the rest.
-        first = keep_first(drop_missing(batch).repartition(*TRIP_KEY), SORTED_TRIP_KEY, ["line_no"]).withColumns({
-            "archive": F.col("archive_name"), "member": F.col("member_name"), "batch_id": F.lit(batch_id)})
-        # A file's lines lie together, so a batch adds few files to each partition.
-        self._write(first.hint("rebalance", "archive", "member"), self.lines_path, FILE_BATCH)
-        lines = spark.read.schema(first.schema).parquet(self.lines_path)
-        fresh = lines.filter(F.col("batch_id") == batch_id)
+        stored = spark.read.schema(LINES)
+        lines = drop_missing(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        files = lines.groupBy("archive_name", "member_name").agg(
+            F.count(F.lit(1)).alias("lines"), F.min("trip_id").alias("first"), F.max("trip_id").alias("last")).collect()
+        rows = sum(f["lines"] for f in files)
         if batch_id:
             wanted = F.lit(False)
-            for f in fresh.select("archive", "member").distinct().collect():
-                wanted = wanted | ((F.col("archive") == f["archive"]) & (F.col("member") == f["member"]))
-            seen = lines.filter(wanted & (F.col("batch_id") < batch_id)).select(*TRIP_KEY)
-            fresh = fresh.join(seen, TRIP_KEY, "left_anti")
-        typed = fresh.drop(*FILE_BATCH).withColumns({
+            for f in files:
+                ids = F.col("trip_id").between(f["first"], f["last"]) | F.col("trip_id").isNull()
+                wanted = wanted | (F.col("archive_name").eqNullSafe(f["archive_name"])
+                                   & F.col("member_name").eqNullSafe(f["member_name"]) & ids)
+            seen = stored.parquet(self.lines_path).filter((F.col("batch_id") < batch_id) & wanted).select(*TRIP_KEY, "batch_id")
+            rows += seen.count()
+            lines = lines.unionByName(seen, allowMissingColumns=True)
+        # Every use of a batch reads its files anew, so the lines are written first and read back for the rest.
+        first = keep_first(deal(lines, SORTED_TRIP_KEY, rows), SORTED_TRIP_KEY, ["batch_id", "line_no"])
+        self._write(first.filter(F.col("batch_id") == batch_id), self.lines_path, ["batch_id"])
+        typed = stored.parquet(self.lines_path).filter(F.col("batch_id") == batch_id).drop("batch_id").withColumns({
             "start_time": parse_wall_clock("start_time"),
             "end_time": parse_wall_clock("end_time"),
         }).withColumn("reason", quarantine_reason())

@@ -51,3 +51,15 @@ def test_a_batch_keeps_no_lines_in_memory(spark, small, tmp_path, monkeypatch):
         handler(lines, batch_id)
     found = handler.result(spark, handler.aggregates[0])
     assert found.agg(F.sum("num_trips")).first()[0] == core.trip_clean(spark, small).count()
+
+
+def test_a_line_without_trip_id_counts_once(spark, small, tmp_path):
+    # One made-up trip whose id is missing; its line comes in two batches.
+    line = read_table(spark, small, "trip_records").filter("user_type = 'Casual Member'").limit(1)
+    line = line.withColumns({
+        "trip_id": F.lit(None).cast("bigint"), "start_station_id": F.lit(7).cast("bigint"), "start_station_name": F.lit("Quay"),
+        "start_time": F.lit("03/01/2022 10:00"), "end_time": F.lit("03/01/2022 10:20")})
+    handler = FirstLineBatches(str(tmp_path), [streams.hour_departures_aggregate()])
+    for batch_id in (0, 1):
+        handler(line, batch_id)
+    assert [r["num_trips"] for r in handler.result(spark, handler.aggregates[0]).collect()] == [1]
